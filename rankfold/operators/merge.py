@@ -97,3 +97,48 @@ class VersionedTable:
         merged = latest_per_key(rows, self.keys, self.order).select(*cols)
         merged.write.mode("overwrite").parquet(self._path(version))
         return self.read(version)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+class PartitionedLatestTable:
+    """A keyed latest-wins table whose merges rewrite only the partitions they touch.
+
+    Every key lives in exactly one partition (the partition columns are a function of
+    the key).  A merge reads the existing rows of the partitions that the incoming
+    rows touch (a semi-join on the partition columns, so the scan prunes the rest),
+    keeps the latest row per key and replaces just those partitions with dynamic
+    partition overwrite.  Spark stages the new files and swaps partitions at job
+    commit, so a failed merge leaves the table as it was, and because latest-wins is
+    idempotent a replayed merge writes the same partitions again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str],
+                 order: Sequence[str], partition_by: Sequence[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.keys = list(keys)
+        self.order = list(order)
+        self.partition_by = list(partition_by)
+
+    def read(self) -> DataFrame:
+        if not path_exists(self.spark, self.root):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.root)
+
+    def merge(self, incoming: DataFrame) -> DataFrame:
+        """Upserts ``incoming``; returns the rewritten partitions' new contents."""
+        cols = [f.name for f in self.schema.fields]
+        rows = incoming.select(*cols)
+        touched = rows.select(*self.partition_by).distinct()
+        if path_exists(self.spark, self.root):
+            rows = self.read().join(touched, self.partition_by, "left_semi").select(*cols).unionByName(rows)
+        merged = latest_per_key(rows, self.keys, self.order).select(*cols)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*self.partition_by).parquet(self.root))
+        return self.read().join(touched, self.partition_by, "left_semi")

@@ -122,11 +122,11 @@ def known_region_snapshots(payloads: DataFrame, districts: DataFrame) -> DataFra
     return current_snapshots(payloads).join(districts.select("region"), "region", "left_semi")
 
 
-def _shop_id(text: Column) -> Column:
+def shop_id_from_text(text: Column) -> Column:
     return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
 
 
-def _review(text: Column) -> Column:
+def review_from_text(text: Column) -> Column:
     return F.when(is_decimal_text(text), text.try_cast("double"))
 
 
@@ -140,10 +140,10 @@ def explode_listings(snapshots: DataFrame) -> DataFrame:
         "region",
         "snapshot_ts",
         (F.col("pos") + 1).cast("int").alias("rank"),
-        _shop_id(F.col("shop.id")).alias("shop_id"),
+        shop_id_from_text(F.col("shop.id")).alias("shop_id"),
         F.col("shop.name").alias("name"),
         F.col("shop.address").alias("address"),
-        _review(F.col("shop.review_avg")).alias("review_avg"),
+        review_from_text(F.col("shop.review_avg")).alias("review_avg"),
     )
 
 
