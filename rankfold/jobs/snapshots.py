@@ -76,14 +76,19 @@ def snapshot_archive(spark: SparkSession, root: str) -> DataFrame:
 
 def flatten_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Writes the listings table partitioned by district, and rejected payloads to a
-    quarantine; returns the listings table."""
-    payloads = tables.rank_payloads(spark, root)
-    out = run_dir(spark, "flatten_snapshots")
-    write_quarantine(src.check_payloads(payloads).where(~F.col("accepted"))
-                     .select("payload_id", "file_path", "http_status", "reason"),
-                     os.path.join(out, "quarantine"))
-    path = os.path.join(out, "listings")
-    write_partitions(src.flatten_snapshots(payloads, tables.districts(spark, root)), path, ["region"])
+    quarantine; returns the listings table.  Bodies are parsed once: the checked
+    rows, reduced to compact shop lists, feed both outputs."""
+    checked = src.with_compact_shops(src.check_payloads(tables.rank_payloads(spark, root))).drop("body").persist()
+    try:
+        out = run_dir(spark, "flatten_snapshots")
+        write_quarantine(checked.where(~F.col("accepted")).select("payload_id", "file_path", "http_status", "reason"),
+                         os.path.join(out, "quarantine"))
+        current = src.current_from_checked(checked).join(tables.districts(spark, root).select("region"),
+                                                         "region", "left_semi")
+        path = os.path.join(out, "listings")
+        write_partitions(src.explode_listings(current), path, ["region"])
+    finally:
+        checked.unpersist()
     return read_table(spark, path, LISTINGS_SCHEMA).select(*src.LISTING_COLUMNS)
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from rankfold.functions.text import is_decimal_text
 from rankfold.functions.time import label_is_valid, label_to_timestamp
+from rankfold.operators.partitioning import spread_by
 
 SNAPSHOT_PATH = r"^([0-9]{6}-[0-9]{2})/rank-(.+)\.json$"
 
@@ -63,7 +64,10 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
 
     reason is the first failing check (status, path, json, shape); accepted is true
     exactly when reason is NULL.  Regions are not checked against districts here.
+    Rows are spread by file_path first when the scan is too narrow to parse in
+    parallel; the per-path choice of the current payload then needs no exchange.
     """
+    payloads = spread_by(payloads, "file_path")
     path = F.col("file_path")
     label = path_label(path)
     path_ok = F.coalesce(label_is_valid(label) & (path_region(path) != ""), F.lit(False))
@@ -98,25 +102,31 @@ def _compact_shops(restaurants: Column) -> Column:
     ))
 
 
-def current_snapshots(payloads: DataFrame) -> DataFrame:
-    """One row per snapshot path with an accepted payload: the one that counts.
+def with_compact_shops(checked: DataFrame) -> DataFrame:
+    """Replaces the parsed ``restaurants`` array by ``shops``: compact structs of text."""
+    return checked.withColumn("shops", _compact_shops(F.col("restaurants"))).drop("restaurants")
+
+
+def current_from_checked(checked: DataFrame) -> DataFrame:
+    """The payload that counts per path, from rows of ``with_compact_shops``.
 
     Columns: file_path, snapshot_label, region, snapshot_ts, payload_id, landed_at,
-    shops (array of compact shop structs, in rank order).  The latest landed_at, then
-    the larger payload_id, wins; ``max_by`` keeps only the winner per partition
-    before the shuffle, so a path fetched many times costs one row on the wire.
+    shops (in rank order).  The latest landed_at, then the larger payload_id, wins;
+    ``max_by`` keeps only the winner per partition before any shuffle, so a path
+    fetched many times costs one row on the wire.
     """
-    checked = check_payloads(payloads).where(F.col("accepted"))
-    snap = F.struct(
-        "snapshot_label", "region", "snapshot_ts", "payload_id", "landed_at",
-        _compact_shops(F.col("restaurants")).alias("shops"),
-    )
-    return (checked
+    snap = F.struct("snapshot_label", "region", "snapshot_ts", "payload_id", "landed_at", "shops")
+    return (checked.where(F.col("accepted"))
             .groupBy("file_path")
             .agg(F.max_by(snap, F.struct("landed_at", "payload_id")).alias("s"))
             .select("file_path", "s.*"))
 
 
+def current_snapshots(payloads: DataFrame) -> DataFrame:
+    """One row per snapshot path with an accepted payload: the one that counts."""
+    return current_from_checked(with_compact_shops(check_payloads(payloads)))
+
+
 def known_region_snapshots(payloads: DataFrame, districts: DataFrame) -> DataFrame:
     """current_snapshots whose region is exactly one of the districts."""
     return current_snapshots(payloads).join(districts.select("region"), "region", "left_semi")

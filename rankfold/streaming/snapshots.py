@@ -31,9 +31,10 @@ from rankfold.operators.sinks import write_partitions
 from rankfold.sources.payloads import (
     LISTING_COLUMNS,
     check_payloads,
-    current_snapshots,
+    current_from_checked,
     review_from_text,
     shop_id_from_text,
+    with_compact_shops,
 )
 from rankfold.streaming.common import file_stream, run_batches
 
@@ -120,15 +121,17 @@ class SnapshotIngest:
         """Ingests one batch of landed payloads."""
         payloads = payloads.persist()
         try:
-            rejected = check_payloads(payloads).where(~F.col("accepted")).select(
+            checked = with_compact_shops(check_payloads(payloads)).drop("body").persist()
+            rejected = checked.where(~F.col("accepted")).select(
                 "payload_id", "file_path", "http_status", "landed_at", "reason")
             rejected.write.mode("overwrite").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
-            winners = current_snapshots(payloads)
+            winners = current_from_checked(checked)
             touched = self.index.merge(winners)
             rows = _listing_rows(touched, districts).persist()
             write_partitions(rows, self.listings_path, ["snapshot_label"])
             write_partitions(_label_stats(rows), self.stats_path, ["snapshot_label"])
             rows.unpersist()
+            checked.unpersist()
         finally:
             payloads.unpersist()
 
