@@ -179,3 +179,121 @@ def approx_median_review_by_region(listings: DataFrame) -> DataFrame:
     per_value = (listings.where(F.col("review_avg").isNotNull())
                  .groupBy("region", "review_avg").agg(F.count(F.lit(1)).alias("n")))
     return weighted_quantiles(per_value, ["region"], "review_avg", "n", {"median": 0.5})
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over ``rank_payloads`` and ``districts``, through the
+# flattened listing rows.
+
+def _over_listings(query: str) -> str:
+    from rankfold.sources.payloads import FLATTEN_SNAPSHOTS_SQL
+
+    return f"WITH listings AS ({FLATTEN_SNAPSHOTS_SQL})\n{query}"
+
+
+LISTED_SHOP_IDS_SQL = _over_listings(
+    "SELECT DISTINCT region, snapshot_ts, shop_id FROM listings WHERE shop_id IS NOT NULL")
+
+SHOP_NAME_COUNTS_SQL = _over_listings(
+    "SELECT region, name, count(*) AS listings FROM listings WHERE name IS NOT NULL GROUP BY 1, 2")
+
+ADDRESS_COUNTS_SQL = _over_listings(
+    "SELECT region, address, count(*) AS listings FROM listings WHERE address IS NOT NULL GROUP BY 1, 2")
+
+MULTI_REGION_SHOPS_SQL = _over_listings("""
+SELECT shop_id, count(DISTINCT region) AS regions, list_sort(list(DISTINCT region)) AS region_list
+FROM listings WHERE shop_id IS NOT NULL GROUP BY shop_id HAVING count(DISTINCT region) >= 2
+""")
+
+DAILY_REGION_SCORES_SQL = _over_listings("""
+SELECT region, CAST(snapshot_ts AS DATE) AS day, count(*) AS listings, count(DISTINCT shop_id) AS shops,
+       avg(review_avg) AS avg_review
+FROM listings GROUP BY 1, 2
+""")
+
+SHOP_FIRST_LAST_SEEN_SQL = _over_listings("""
+SELECT region, shop_id, min(snapshot_ts) AS first_seen, max(snapshot_ts) AS last_seen,
+       count(DISTINCT snapshot_ts) AS snapshots, min(rank) AS best_rank
+FROM listings WHERE shop_id IS NOT NULL GROUP BY 1, 2
+""")
+
+CONSENSUS_REGION_RANKING_SQL = _over_listings("""
+, best AS (SELECT region, snapshot_ts, shop_id, min(rank) AS r FROM listings WHERE shop_id IS NOT NULL GROUP BY 1, 2, 3)
+, pts AS (SELECT region, shop_id, CAST(sum(CASE WHEN r <= 80 THEN 81 - r ELSE 0 END) AS BIGINT) AS points
+          FROM best GROUP BY 1, 2)
+SELECT region, CAST(position AS INTEGER) AS position, shop_id, points FROM (
+  SELECT *, row_number() OVER (PARTITION BY region ORDER BY points DESC, shop_id) AS position FROM pts)
+WHERE position <= 20
+""")
+
+DISTINCT_SHOP_NAMES_SQL = _over_listings("""
+, firsts AS (
+  SELECT region, name, snapshot_ts AS first_seen, rank AS first_rank FROM listings WHERE name IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY region, name ORDER BY snapshot_ts, rank) = 1)
+SELECT region, name, first_seen, first_rank,
+       row_number() OVER (PARTITION BY region ORDER BY first_seen, first_rank, name) AS ordinal
+FROM firsts
+""")
+
+REGION_LISTINGS_SQL = _over_listings(
+    "SELECT * FROM listings WHERE region = (SELECT region FROM districts WHERE region_code = 3100)")
+
+PAYLOAD_REGION_SUMMARY_SQL = _over_listings("""
+, stats AS (SELECT region, shop_id, count(*) AS appearances, avg(review_avg) AS avg_review, avg(rank) AS avg_rank
+            FROM listings WHERE shop_id IS NOT NULL GROUP BY 1, 2)
+, kept AS (SELECT * FROM stats
+           QUALIFY row_number() OVER (PARTITION BY region ORDER BY appearances DESC, shop_id) <= 100)
+SELECT region, avg(avg_review) AS avg_review, avg(avg_rank) AS avg_rank, CAST(sum(appearances) AS BIGINT) AS sum_count
+FROM kept GROUP BY region
+""")
+
+def _rank_changes_sql() -> str:
+    from rankfold.sources.payloads import KNOWN_SNAPSHOTS_SQL
+
+    return _over_listings(f"""
+, snaps AS (
+  SELECT region, snapshot_ts, lag(snapshot_ts) OVER (PARTITION BY region ORDER BY snapshot_ts) AS prev_ts
+  FROM (SELECT DISTINCT region, snapshot_ts FROM ({KNOWN_SNAPSHOTS_SQL})))
+, ranks AS (SELECT region, snapshot_ts, shop_id, min(rank) AS rank FROM listings WHERE shop_id IS NOT NULL
+            GROUP BY 1, 2, 3)
+SELECT r.region, r.snapshot_ts, r.shop_id, r.rank, p.rank AS prev_rank, p.rank - r.rank AS delta
+FROM ranks r JOIN snaps s USING (region, snapshot_ts)
+LEFT JOIN ranks p ON p.region = r.region AND p.snapshot_ts = s.prev_ts AND p.shop_id = r.shop_id
+""")
+
+
+RANK_CHANGES_SQL = _rank_changes_sql()
+
+
+# Reference SQL (DuckDB) over ``rank_exports``.
+
+EXPORT_LISTINGS_SQL = r"""
+SELECT CASE WHEN regexp_matches(file_name, '^rank-export-(.*)\.csv$')
+            THEN regexp_extract(file_name, '^rank-export-(.*)\.csv$', 1) END AS region,
+       CASE WHEN regexp_matches(snapshot_label, '^[0-9]{6}-[0-9]{2}$')
+            THEN CAST(try_strptime('20' || snapshot_label, '%Y%m%d-%H') AS TIMESTAMP) END AS snapshot_ts,
+       rank, shop_id, name, review_avg
+FROM rank_exports
+"""
+
+_EXPORT_SHOP_STATS = f"""
+SELECT region, shop_id, avg(review_avg) AS avg_review, avg(rank) AS avg_rank, count(*) AS appearances
+FROM ({EXPORT_LISTINGS_SQL}) GROUP BY region, shop_id
+"""
+
+TOP_SHOPS_SQL = f"""
+SELECT region, shop_id, avg_review, avg_rank, appearances FROM ({_EXPORT_SHOP_STATS})
+QUALIFY row_number() OVER (PARTITION BY region ORDER BY appearances DESC, shop_id) <= 100
+"""
+
+TOP_SHOPS_BY_RANK_SQL = f"""
+SELECT region, shop_id, avg_review, avg_rank, appearances FROM ({_EXPORT_SHOP_STATS})
+QUALIFY row_number() OVER (PARTITION BY region ORDER BY avg_rank, appearances DESC, shop_id) <= 100
+"""
+
+REGION_SUMMARY_SQL = f"""
+SELECT region, avg(avg_review) AS avg_review, avg(avg_rank) AS avg_rank, CAST(sum(appearances) AS BIGINT) AS sum_count
+FROM ({TOP_SHOPS_SQL}) GROUP BY region
+"""
+
+TOP_REGIONS_SQL = f"SELECT * FROM ({REGION_SUMMARY_SQL}) WHERE avg_review > 4.73"

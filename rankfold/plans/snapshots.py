@@ -69,3 +69,44 @@ def missing_snapshots(snapshots: DataFrame, districts: DataFrame) -> DataFrame:
     candidates = grid.join(numbered, "ordinal").select("region", "snapshot_label")
     present = snapshots.select("region", "snapshot_label")
     return candidates.join(present, ["region", "snapshot_label"], "left_anti")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over ``rank_payloads`` and ``districts``.
+
+def _known() -> str:
+    from rankfold.sources.payloads import KNOWN_SNAPSHOTS_SQL
+
+    return KNOWN_SNAPSHOTS_SQL
+
+
+DISTINCT_SNAPSHOTS_SQL = f"""
+SELECT snapshot_ts, count(*) AS regions, CAST(sum(json_array_length(body, '$.restaurants')) AS BIGINT) AS listings
+FROM ({_known()}) GROUP BY snapshot_ts
+"""
+
+MISSING_SNAPSHOTS_SQL = f"""
+WITH present AS (SELECT region, snapshot_label FROM ({_known()}))
+SELECT d.region, l.snapshot_label
+FROM districts d, (SELECT DISTINCT snapshot_label FROM present) l
+WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.region = d.region AND p.snapshot_label = l.snapshot_label)
+"""
+
+UNKNOWN_REGION_FILES_SQL = r"""
+SELECT payload_id, file_path, regexp_extract(file_path, '^([0-9]{6}-[0-9]{2})/rank-(.+)\.json$', 2) AS region
+FROM rank_payloads
+WHERE regexp_matches(file_path, '^([0-9]{6}-[0-9]{2})/rank-(.+)\.json$')
+  AND regexp_extract(file_path, '^([0-9]{6}-[0-9]{2})/rank-(.+)\.json$', 2) NOT IN (SELECT region FROM districts)
+"""
+
+SNAPSHOT_MANIFEST_SQL = r"""
+SELECT payload_id,
+       CASE WHEN regexp_matches(file_path, '^([0-9]{6}-[0-9]{2})/rank-(.+)\.json$')
+            THEN regexp_extract(file_path, '^([0-9]{6}-[0-9]{2})/rank-(.+)\.json$', 1) END AS snapshot_label,
+       CASE WHEN regexp_matches(file_path, '^([0-9]{6}-[0-9]{2})/rank-(.+)\.json$')
+            THEN regexp_extract(file_path, '^([0-9]{6}-[0-9]{2})/rank-(.+)\.json$', 2) END AS region,
+       CAST(octet_length(encode(body)) AS BIGINT) AS bytes,
+       CASE WHEN json_valid(body) AND json_type(body, '$.restaurants') = 'ARRAY'
+            THEN CAST(json_array_length(body, '$.restaurants') AS INTEGER) END AS listed
+FROM rank_payloads
+"""

@@ -160,3 +160,63 @@ def explode_listings(snapshots: DataFrame) -> DataFrame:
 def flatten_snapshots(payloads: DataFrame, districts: DataFrame) -> DataFrame:
     """Listing rows of the accepted, current payloads of the known districts."""
     return explode_listings(known_region_snapshots(payloads, districts))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over tables ``rank_payloads`` and ``districts``.
+
+# The payload that counts per snapshot path, among accepted payloads.
+CURRENT_PAYLOADS_SQL = r"""
+SELECT payload_id, file_path, landed_at, body,
+       regexp_extract(file_path, '^([0-9]{6}-[0-9]{2})/rank-(.+)\.json$', 1) AS snapshot_label,
+       regexp_extract(file_path, '^([0-9]{6}-[0-9]{2})/rank-(.+)\.json$', 2) AS region,
+       CAST(strptime('20' || substr(file_path, 1, 9), '%Y%m%d-%H') AS TIMESTAMP) AS snapshot_ts
+FROM rank_payloads
+WHERE http_status = 200
+  AND regexp_matches(file_path, '^([0-9]{6}-[0-9]{2})/rank-(.+)\.json$')
+  AND try_strptime('20' || substr(file_path, 1, 9), '%Y%m%d-%H') IS NOT NULL
+  AND json_valid(body)
+  AND json_type(body, '$.restaurants') = 'ARRAY'
+QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY landed_at DESC, payload_id DESC) = 1
+"""
+
+# Current payloads of the known districts.
+KNOWN_SNAPSHOTS_SQL = f"""
+SELECT * FROM ({CURRENT_PAYLOADS_SQL}) c WHERE c.region IN (SELECT region FROM districts)
+"""
+
+# One listing row per array element of the known districts' current payloads.
+FLATTEN_SNAPSHOTS_SQL = rf"""
+WITH elems AS (
+  SELECT k.region, k.snapshot_ts, u.e, CAST(u.i AS INTEGER) AS rank
+  FROM ({KNOWN_SNAPSHOTS_SQL}) k, unnest(json_extract(k.body, '$.restaurants[*]')) WITH ORDINALITY AS u(e, i)
+)
+SELECT region, snapshot_ts, rank,
+       CASE WHEN json_type(e, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(e, '$.id') AS BIGINT)
+            WHEN json_type(e, '$.id') = 'VARCHAR' AND regexp_matches(json_extract_string(e, '$.id'), '^[0-9]+$')
+            THEN TRY_CAST(json_extract_string(e, '$.id') AS BIGINT) END AS shop_id,
+       CASE WHEN json_type(e, '$.name') = 'VARCHAR' THEN json_extract_string(e, '$.name') END AS name,
+       CASE WHEN json_type(e, '$.address') = 'VARCHAR' THEN json_extract_string(e, '$.address') END AS address,
+       CASE WHEN json_type(e, '$.review_avg') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN TRY_CAST(json_extract_string(e, '$.review_avg') AS DOUBLE)
+            WHEN json_type(e, '$.review_avg') = 'VARCHAR'
+                 AND regexp_matches(json_extract_string(e, '$.review_avg'),
+                                    '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+            THEN TRY_CAST(json_extract_string(e, '$.review_avg') AS DOUBLE) END AS review_avg
+FROM elems
+"""
+
+# Every payload with the first failing check.
+PAYLOAD_VALIDATION_SQL = r"""
+SELECT payload_id, file_path, reason IS NULL AS accepted, reason
+FROM (
+  SELECT payload_id, file_path,
+         CASE WHEN http_status <> 200 THEN 'status'
+              WHEN NOT regexp_matches(file_path, '^([0-9]{6}-[0-9]{2})/rank-(.+)\.json$')
+                   OR try_strptime('20' || substr(file_path, 1, 9), '%Y%m%d-%H') IS NULL THEN 'path'
+              WHEN NOT json_valid(body) THEN 'json'
+              WHEN coalesce(json_type(body, '$.restaurants'), '') <> 'ARRAY' OR json_type(body) <> 'OBJECT'
+              THEN 'shape' END AS reason
+  FROM rank_payloads
+)
+"""
