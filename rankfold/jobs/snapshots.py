@@ -59,10 +59,11 @@ def archive_snapshots(payloads: DataFrame, path: str) -> None:
     """Archives the current accepted payload of each path, byte for byte, partitioned
     by hour label and region; a rerun rewrites only the (label, region) buckets it
     touches, and re-archiving the same rows writes the same archive."""
-    accepted = src.check_payloads(payloads).where(F.col("accepted"))
+    checked = src.check_payloads(payloads)
     keep = F.struct("payload_id", "landed_at", "body", "snapshot_label", "region")
-    current = (accepted.groupBy("file_path")
-               .agg(F.max_by(keep, F.struct("landed_at", "payload_id")).alias("p"))
+    current = (checked.groupBy("file_path")
+               .agg(src.latest_accepted(checked, keep).alias("p"))
+               .where(F.col("p").isNotNull())
                .select("p.*"))
     write_partitions(current, path, ["snapshot_label", "region"])
 
@@ -129,7 +130,7 @@ def distinct_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def rank_changes(spark: SparkSession, root: str) -> DataFrame:
     snaps = known_snapshots(spark, root)
-    return lp.rank_changes(src.explode_listings(snaps), snaps)
+    return lp.rank_changes(src.explode_listings(snaps, keep_empty=True))
 
 
 def shop_first_last_seen(spark: SparkSession, root: str) -> DataFrame:

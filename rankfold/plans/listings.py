@@ -64,21 +64,23 @@ def shop_ranks(listings: DataFrame) -> DataFrame:
     return with_shop(listings).groupBy("region", "snapshot_ts", "shop_id").agg(F.min("rank").alias("rank"))
 
 
-def rank_changes(listings: DataFrame, snapshots: DataFrame) -> DataFrame:
+def rank_changes(listings: DataFrame) -> DataFrame:
     """Each listed shop's rank change since its region's previous snapshot.
 
-    ``snapshots`` holds (region, snapshot_ts) of every accepted snapshot, empty ones
-    included, so a snapshot in which a shop vanished still counts as the previous one.
-    The window runs over that one-row-per-snapshot table; the listing rows meet it
-    through equi-joins.
+    ``listings`` must hold one row with NULL rank for every snapshot whose list is
+    empty (``explode_listings(..., keep_empty=True)``), so a snapshot in which every
+    shop vanished still counts as the previous one.  All three uses below read the
+    same per-(region, snapshot, shop) aggregate, whose exchange Spark reuses; the lag
+    window runs over one row per snapshot.
     """
-    snaps = snapshots.select("region", "snapshot_ts").distinct()
+    ranks = listings.groupBy("region", "snapshot_ts", "shop_id").agg(F.min("rank").alias("rank"))
+    snaps = ranks.select("region", "snapshot_ts").distinct()
     prev = snaps.withColumn("prev_ts", F.lag("snapshot_ts").over(
         Window.partitionBy("region").orderBy("snapshot_ts")))
-    ranks = shop_ranks(listings)
-    current = ranks.join(prev, ["region", "snapshot_ts"], "left")
-    before = ranks.select("region", F.col("snapshot_ts").alias("prev_ts"), "shop_id",
-                          F.col("rank").alias("prev_rank"))
+    listed = ranks.where(F.col("shop_id").isNotNull())
+    current = listed.join(prev, ["region", "snapshot_ts"])
+    before = listed.select("region", F.col("snapshot_ts").alias("prev_ts"), "shop_id",
+                           F.col("rank").alias("prev_rank"))
     joined = current.join(before, ["region", "prev_ts", "shop_id"], "left")
     return joined.select("region", "snapshot_ts", "shop_id", "rank", "prev_rank",
                          (F.col("prev_rank") - F.col("rank")).cast("int").alias("delta"))

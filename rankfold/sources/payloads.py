@@ -107,6 +107,17 @@ def with_compact_shops(checked: DataFrame) -> DataFrame:
     return checked.withColumn("shops", _compact_shops(F.col("restaurants"))).drop("restaurants")
 
 
+def latest_accepted(checked: DataFrame, value: Column) -> Column:
+    """``max_by`` of ``value`` over accepted rows, latest landed_at then larger payload_id.
+
+    Rejected rows get a NULL ordering, which ``max_by`` skips, instead of being
+    filtered out: a filter on acceptance would be pushed below the exchange that
+    spreads the rows and pull the JSON parse back into the scan tasks.
+    """
+    accepted = F.col("accepted")
+    return F.max_by(F.when(accepted, value), F.when(accepted, F.struct("landed_at", "payload_id")))
+
+
 def current_from_checked(checked: DataFrame) -> DataFrame:
     """The payload that counts per path, from rows of ``with_compact_shops``.
 
@@ -116,9 +127,9 @@ def current_from_checked(checked: DataFrame) -> DataFrame:
     fetched many times costs one row on the wire.
     """
     snap = F.struct("snapshot_label", "region", "snapshot_ts", "payload_id", "landed_at", "shops")
-    return (checked.where(F.col("accepted"))
-            .groupBy("file_path")
-            .agg(F.max_by(snap, F.struct("landed_at", "payload_id")).alias("s"))
+    return (checked.groupBy("file_path")
+            .agg(latest_accepted(checked, snap).alias("s"))
+            .where(F.col("s").isNotNull())
             .select("file_path", "s.*"))
 
 
@@ -140,12 +151,15 @@ def review_from_text(text: Column) -> Column:
     return F.when(is_decimal_text(text), text.try_cast("double"))
 
 
-def explode_listings(snapshots: DataFrame) -> DataFrame:
+def explode_listings(snapshots: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One listing row per shop element; rank is the 1-based array position.
 
-    Needs no shuffle: ``posexplode`` runs inside the scan's stage.
+    With ``keep_empty`` a snapshot with an empty list still gives one row, with NULL
+    rank and shop, so later steps can tell it exists.  Needs no shuffle:
+    ``posexplode`` runs inside the scan's stage.
     """
-    exploded = snapshots.select("region", "snapshot_ts", F.posexplode("shops").alias("pos", "shop"))
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    exploded = snapshots.select("region", "snapshot_ts", explode("shops").alias("pos", "shop"))
     return exploded.select(
         "region",
         "snapshot_ts",

@@ -110,7 +110,7 @@ def test_missing_snapshots_reports_gaps(payloads, districts):
 def test_rank_changes_against_previous_snapshot(payloads, districts):
     snaps = src.known_region_snapshots(payloads, districts)
     got = sorted((r["region"], r["snapshot_ts"].hour, r["shop_id"], r["rank"], r["prev_rank"], r["delta"])
-                 for r in lp.rank_changes(src.explode_listings(snaps), snaps).collect())
+                 for r in lp.rank_changes(src.explode_listings(snaps, keep_empty=True)).collect())
     assert got == [("동", 9, 1, 1, None, None), ("동", 9, 2, 2, None, None),
                    ("동", 10, 2, 2, 2, 0), ("동", 10, 3, 1, None, None), ("서", 9, 2, 1, None, None)]
 
