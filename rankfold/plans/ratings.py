@@ -122,7 +122,11 @@ def worst_movies(ratings: DataFrame, movies: DataFrame, below: float = 2.0, k: i
              .agg(F.count(F.lit(1)).alias("total"), F.avg("rating").alias("score"))
              .where(F.col("score") < below))
     cut = top_k(stats, [F.desc("total"), F.asc("movie_id")], k)
-    return (cut.join(movies.select("movie_id", "title"), "movie_id", "left")
+    # The cut holds at most k rows, so it is broadcast to pick the catalog rows it
+    # names; the catalog is scanned once and never shuffled, however large it is.
+    # (movie ids are unique in the catalog, so the matching titles are at most k rows too)
+    titles = movies.select("movie_id", "title").join(F.broadcast(cut.select("movie_id")), "movie_id", "left_semi")
+    return (cut.join(F.broadcast(titles), "movie_id", "left")
             .select("movie_id", F.coalesce(F.col("title"), F.lit(UNKNOWN_TITLE)).alias("title"),
                     "score", "total")
             .orderBy(F.desc("total"), F.asc("movie_id")))
