@@ -133,6 +133,15 @@ def rank_changes(spark: SparkSession, root: str) -> DataFrame:
     return lp.rank_changes(src.explode_listings(snaps, keep_empty=True))
 
 
+def rank_exits(spark: SparkSession, root: str) -> DataFrame:
+    snaps = known_snapshots(spark, root)
+    return lp.rank_exits(src.explode_listings(snaps, keep_empty=True))
+
+
+def shop_review_trend(spark: SparkSession, root: str) -> DataFrame:
+    return lp.shop_review_trend(listings(spark, root))
+
+
 def shop_first_last_seen(spark: SparkSession, root: str) -> DataFrame:
     return lp.shop_first_last_seen(listings(spark, root))
 

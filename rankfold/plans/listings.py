@@ -86,6 +86,47 @@ def rank_changes(listings: DataFrame) -> DataFrame:
                          (F.col("prev_rank") - F.col("rank")).cast("int").alias("delta"))
 
 
+def rank_exits(listings: DataFrame) -> DataFrame:
+    """Shops listed in a region's previous snapshot but not in the current one.
+
+    Same input convention as ``rank_changes`` (empty snapshots present as one row
+    with NULL rank).  The previous snapshot's shops are re-keyed to the snapshot
+    that follows it and anti-joined with the shops listed there; one row per
+    (region, snapshot_ts, shop_id) with ``last_rank``, the shop's best rank in the
+    previous snapshot.
+    """
+    ranks = listings.groupBy("region", "snapshot_ts", "shop_id").agg(F.min("rank").alias("rank"))
+    snaps = ranks.select("region", "snapshot_ts").distinct()
+    following = (snaps.withColumn("next_ts", F.lead("snapshot_ts").over(
+        Window.partitionBy("region").orderBy("snapshot_ts"))).where(F.col("next_ts").isNotNull()))
+    listed = ranks.where(F.col("shop_id").isNotNull())
+    before = (listed.join(following, ["region", "snapshot_ts"])
+              .select("region", F.col("next_ts").alias("snapshot_ts"), "shop_id", F.col("rank").alias("last_rank"),
+                      F.col("snapshot_ts").alias("prev_ts")))
+    return (before.join(listed.select("region", "snapshot_ts", "shop_id"), ["region", "snapshot_ts", "shop_id"],
+                        "left_anti")
+            .select("region", "snapshot_ts", "shop_id", "prev_ts", "last_rank"))
+
+
+def shop_review_trend(listings: DataFrame) -> DataFrame:
+    """Per (region, shop): first and latest listed review score and their change.
+
+    Only rows with a review score count.  Within a snapshot the shop's best-ranked
+    row speaks for it.  ``max_by``/``min_by`` are partial aggregates, so a shop
+    listed in every snapshot costs one row per task.
+    """
+    rated = with_shop(listings).where(F.col("review_avg").isNotNull())
+    first = F.struct("snapshot_ts", "rank")
+    latest = F.struct("snapshot_ts", (-F.col("rank")).alias("neg_rank"))
+    agg = rated.groupBy("region", "shop_id").agg(
+        F.min("snapshot_ts").alias("first_seen"),
+        F.min_by("review_avg", first).alias("first_review"),
+        F.max("snapshot_ts").alias("last_seen"),
+        F.max_by("review_avg", latest).alias("last_review"),
+    )
+    return agg.withColumn("change", F.col("last_review") - F.col("first_review"))
+
+
 def shop_first_last_seen(listings: DataFrame) -> DataFrame:
     """Per (region, shop): first and last snapshot, distinct snapshots, best rank."""
     return two_level_distinct_count(
@@ -299,3 +340,31 @@ FROM ({TOP_SHOPS_SQL}) GROUP BY region
 """
 
 TOP_REGIONS_SQL = f"SELECT * FROM ({REGION_SUMMARY_SQL}) WHERE avg_review > 4.73"
+
+
+def _exits_sql() -> str:
+    from rankfold.sources.payloads import KNOWN_SNAPSHOTS_SQL
+
+    return _over_listings(f"""
+, snaps AS (
+  SELECT region, snapshot_ts, lead(snapshot_ts) OVER (PARTITION BY region ORDER BY snapshot_ts) AS next_ts
+  FROM (SELECT DISTINCT region, snapshot_ts FROM ({KNOWN_SNAPSHOTS_SQL})))
+, ranks AS (SELECT region, snapshot_ts, shop_id, min(rank) AS rank FROM listings WHERE shop_id IS NOT NULL
+            GROUP BY 1, 2, 3)
+SELECT s.region, s.next_ts AS snapshot_ts, r.shop_id, r.snapshot_ts AS prev_ts, r.rank AS last_rank
+FROM ranks r JOIN snaps s USING (region, snapshot_ts)
+WHERE s.next_ts IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM ranks c WHERE c.region = s.region AND c.snapshot_ts = s.next_ts
+                  AND c.shop_id = r.shop_id)
+""")
+
+
+RANK_EXITS_SQL = _exits_sql()
+
+SHOP_REVIEW_TREND_SQL = _over_listings("""
+, rated AS (SELECT * FROM listings WHERE shop_id IS NOT NULL AND review_avg IS NOT NULL)
+SELECT region, shop_id, min(snapshot_ts) AS first_seen, arg_min(review_avg, (snapshot_ts, rank)) AS first_review,
+       max(snapshot_ts) AS last_seen, arg_max(review_avg, (snapshot_ts, -rank)) AS last_review,
+       arg_max(review_avg, (snapshot_ts, -rank)) - arg_min(review_avg, (snapshot_ts, rank)) AS change
+FROM rated GROUP BY region, shop_id
+""")

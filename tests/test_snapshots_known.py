@@ -138,3 +138,14 @@ def test_consensus_points(spark):
         "region string, snapshot_ts timestamp, rank int, shop_id bigint")
     got = [tuple(r) for r in lp.consensus_region_ranking(listings).orderBy("position").collect()]
     assert got == [("동", 1, 11, 159), ("동", 2, 10, 80), ("동", 3, 12, 0)]
+
+
+def test_rank_exits_and_review_trend(payloads, districts):
+    snaps = src.known_region_snapshots(payloads, districts)
+    exits = [(r["region"], r["snapshot_ts"].hour, r["shop_id"], r["prev_ts"].hour, r["last_rank"])
+             for r in lp.rank_exits(src.explode_listings(snaps, keep_empty=True)).collect()]
+    assert exits == [("동", 10, 1, 9, 1)]
+    trend = {(r["region"], r["shop_id"]): (r["first_review"], r["last_review"], r["change"])
+             for r in lp.shop_review_trend(src.flatten_snapshots(payloads, districts)).collect()}
+    assert trend[("동", 2)] == (4.0, 4.5, 0.5)
+    assert trend[("동", 1)] == (5.0, 5.0, 0.0)

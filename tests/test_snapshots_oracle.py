@@ -24,6 +24,8 @@ CASES = [
     (sn.region_listings, lp.REGION_LISTINGS_SQL),
     (sn.payload_region_summary, lp.PAYLOAD_REGION_SUMMARY_SQL),
     (sn.rank_changes, lp.RANK_CHANGES_SQL),
+    (sn.rank_exits, lp.RANK_EXITS_SQL),
+    (sn.shop_review_trend, lp.SHOP_REVIEW_TREND_SQL),
     (sn.distinct_snapshots, sp.DISTINCT_SNAPSHOTS_SQL),
     (sn.missing_snapshots, sp.MISSING_SNAPSHOTS_SQL),
     (sn.unknown_region_files, sp.UNKNOWN_REGION_FILES_SQL),
