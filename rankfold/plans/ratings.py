@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rankfold.functions.text import genre_tags
 from rankfold.functions.time import epoch_day
-from rankfold.operators.aggregate import sum_count, two_level_distinct_count, weighted_quantiles
+from rankfold.operators.aggregate import pooled_mean, sum_count, two_level_distinct_count, weighted_quantiles
 from rankfold.operators.merge import latest_per_key
 from rankfold.operators.topk import top_k, top_k_per_group
 
@@ -72,9 +72,8 @@ def title_ranking(ratings: DataFrame, movies: DataFrame, more_than: int = 10) ->
     kept = movie_stats(ratings).where(F.col("total") > more_than)
     labelled = (kept.join(movies.select("movie_id", "title"), "movie_id", "left")
                 .withColumn("title", F.coalesce(F.col("title"), F.lit(UNKNOWN_TITLE))))
-    return (labelled.groupBy("title")
-            .agg((F.sum("rating_sum") / F.sum("total")).alias("score"))
-            .orderBy(F.desc("score"), F.desc("title")))
+    pooled = pooled_mean(labelled, ["title"], total="total", value_sum="rating_sum", out="score")
+    return pooled.orderBy(F.desc("score"), F.desc("title"))
 
 
 TITLE_RANKING_SQL = """
