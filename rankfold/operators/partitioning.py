@@ -11,9 +11,10 @@ def spread_by(df: DataFrame, *cols: str) -> DataFrame:
 
     Used before CPU-heavy per-row parsing of wide text columns (JSON and XML
     bodies): a landed table written as one large row group would otherwise be parsed
-    by a single task.  Partitioning by the key of the aggregation that follows means
-    that aggregation finds its input already clustered and adds no exchange of its
-    own.  The partition count comes from the physical plan, so no job runs.
+    by a single task.  Spread by a unique key (a row id), not by a grouping key that
+    may hold many rows; the aggregation that follows combines partially in each task
+    before its own, much smaller, exchange.  The partition count comes from the
+    physical plan, so no job runs.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:

@@ -185,14 +185,27 @@ def value_counts(listings: DataFrame, column: str) -> DataFrame:
 
 
 def distinct_shop_names(listings: DataFrame) -> DataFrame:
-    """Distinct names per region numbered in order of first appearance (snapshot, rank)."""
+    """Distinct names per region numbered in order of first appearance (snapshot, rank).
+
+    The numbering never sorts a whole region in one task: names are numbered within
+    (region, UTC day of first appearance) -- at most one list length per snapshot of
+    that day -- and each day is offset by the names first seen on earlier days, from
+    a table with one row per (region, day).
+    """
     first = (listings.where(F.col("name").isNotNull())
              .groupBy("region", "name")
              .agg(F.min(F.struct("snapshot_ts", "rank")).alias("f"))
              .select("region", "name", F.col("f.snapshot_ts").alias("first_seen"),
-                     F.col("f.rank").alias("first_rank")))
-    w = Window.partitionBy("region").orderBy("first_seen", "first_rank", "name")
-    return first.withColumn("ordinal", F.row_number().over(w).cast("bigint"))
+                     F.col("f.rank").alias("first_rank"))
+             .withColumn("day", F.floor(F.unix_seconds("first_seen") / F.lit(86400))))
+    per_day = first.groupBy("region", "day").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("region").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.withColumn("offset", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    within = Window.partitionBy("region", "day").orderBy("first_seen", "first_rank", "name")
+    return (first.withColumn("pos", F.row_number().over(within))
+            .join(offsets, ["region", "day"])
+            .select("region", "name", "first_seen", "first_rank",
+                    (F.col("offset") + F.col("pos")).cast("bigint").alias("ordinal")))
 
 
 def region_listings(listings: DataFrame, districts: DataFrame, region_code: int) -> DataFrame:

@@ -64,10 +64,12 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
 
     reason is the first failing check (status, path, json, shape); accepted is true
     exactly when reason is NULL.  Regions are not checked against districts here.
-    Rows are spread by file_path first when the scan is too narrow to parse in
-    parallel; the per-path choice of the current payload then needs no exchange.
+    Rows are spread by payload_id first when the scan is too narrow to parse in
+    parallel.  (Not by file_path: every fetch of a path would then meet in one task,
+    and a path fetched very often would be parsed by a single task.  The per-path
+    choice of the current payload is a partial aggregate and needs no clustering.)
     """
-    payloads = spread_by(payloads, "file_path")
+    payloads = spread_by(payloads, "payload_id")
     path = F.col("file_path")
     label = path_label(path)
     path_ok = F.coalesce(label_is_valid(label) & (path_region(path) != ""), F.lit(False))

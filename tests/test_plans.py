@@ -54,4 +54,4 @@ def test_payload_parsing_stays_out_of_the_scan(spark, sf001):
     plan = plan_of(sn.payload_region_summary(spark, sf001), mode="simple")
     scans = [line for line in plan.splitlines() if "FileScan" in line and "rank_payloads" in line]
     assert scans and all("DataFilters: []" in line for line in scans)
-    assert "hashpartitioning(file_path" in plan
+    assert "hashpartitioning(payload_id" in plan
