@@ -43,17 +43,25 @@ def build_session(master: str | None = None, app_name: str = "rankfold",
     return builder.getOrCreate()
 
 
+_LOCAL_WORK: dict[str, str] = {}
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for tables the jobs write, from ``spark.checkpoint.dir``.
 
-    Sets a local one only when the session names none, as in tests.
+    When the session names none (a local test run) a folder is made once per Spark
+    application in the local temp area and registered as the checkpoint folder;
+    ``spark.checkpoint.dir`` itself cannot be changed on a running session.
     """
-    path = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    path = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
     if not path:
-        path = tempfile.mkdtemp(prefix="rankfold-")
-        spark.conf.set(_CHECKPOINT_KEY, path)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
+        app = sc.applicationId
+        if app not in _LOCAL_WORK:
+            _LOCAL_WORK[app] = tempfile.mkdtemp(prefix="rankfold-")
+        path = _LOCAL_WORK[app]
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
