@@ -44,15 +44,23 @@ def known_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return src.known_region_snapshots(tables.rank_payloads(spark, root), tables.districts(spark, root))
 
 
+VALIDATION_SCHEMA = "payload_id bigint, file_path string, accepted boolean, reason string"
+
+
 def payload_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Checks every payload and writes the rejected ones, with reason, to a quarantine."""
-    checked = src.check_payloads(tables.rank_payloads(spark, root))
+    """Checks every payload, writes the verdicts and the rejected payloads (with
+    reason and body) to a quarantine, and returns the verdicts.  Bodies are parsed
+    once: both outputs come from the same cached check."""
+    checked = src.check_payloads(tables.rank_payloads(spark, root)).drop("restaurants").persist()
     out = run_dir(spark, "payload_validation")
-    write_quarantine(
-        checked.where(~F.col("accepted")).select("payload_id", "file_path", "http_status", "landed_at",
-                                                 "reason", "body"),
-        os.path.join(out, "quarantine"))
-    return checked.select("payload_id", "file_path", "accepted", "reason")
+    try:
+        write_quarantine(checked.where(~F.col("accepted")).select(
+            "payload_id", "file_path", "http_status", "landed_at", "reason", "body"), os.path.join(out, "quarantine"))
+        verdicts = os.path.join(out, "verdicts")
+        checked.select("payload_id", "file_path", "accepted", "reason").write.mode("overwrite").parquet(verdicts)
+    finally:
+        checked.unpersist()
+    return read_table(spark, verdicts, VALIDATION_SCHEMA)
 
 
 def archive_snapshots(payloads: DataFrame, path: str) -> None:
