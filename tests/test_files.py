@@ -7,6 +7,7 @@ from rankfold.sources import payloads as src
 
 
 def test_json_snapshot_folders_flatten_like_the_table(spark, tmp_path):
+    # made-up snapshot files for the test, one an error document
     layout = {
         "240101-09/rank-동.json": {"restaurants": [{"id": 1, "review_avg": 5.0}, {"id": 2, "review_avg": 4.0}]},
         "240101-10/rank-동.json": {"restaurants": [{"id": 3, "review_avg": 4.5}, {"id": 2, "review_avg": 4.5}]},
@@ -29,7 +30,8 @@ def test_json_snapshot_folders_flatten_like_the_table(spark, tmp_path):
 
 
 def test_csv_by_region_reads_bom_index_and_quotes(spark, tmp_path):
-    text = '﻿"","id","name","review_avg","rank"\n"0","7","Say ""Hi"", Bo","4.5","1"\n"1","8"," pad","","2"\n'
+    # made-up export file for the test
+    text = '\ufeff"","id","name","review_avg","rank"\n"0","7","Say ""Hi"", Bo","4.5","1"\n"1","8"," pad","","2"\n'
     (tmp_path / "rank-북 +구.csv").write_text(text, encoding="utf-8")
     (tmp_path / "rank-동.csv").write_text('"","id","name","review_avg","rank"\n"0","9","x","5.0","1"\n',
                                          encoding="utf-8")

@@ -4,6 +4,7 @@ import pytest
 
 from rankfold.sources import landed_csv as src
 
+# made-up landed lines for the test, several deliberately malformed
 LINES = [
     ("landing/movies-000.csv", 1, "\ufeffmovieId,title,genres"),
     ("landing/movies-000.csv", 2, '1,"Say ""Hi"", Bo",A|B'),

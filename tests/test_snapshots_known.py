@@ -30,6 +30,7 @@ def districts(spark):
 
 @pytest.fixture(scope="module")
 def payloads(spark):
+    # made-up collector responses for the test, several deliberately broken
     rows = [
         (1, "240101-09/rank-동.json", _ts(0), _ts(0, 1), 200, _body([(1, 5.0), (2, 4.0)])),
         (2, "240101-10/rank-동.json", _ts(1), _ts(1, 1), 200, _body([(3, 4.5), (2, 4.5)], pretty=True)),

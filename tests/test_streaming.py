@@ -118,6 +118,7 @@ def test_snapshot_ingest_survives_restart(spark, sf001, tmp_path, landed_payload
 
 
 def test_snapshot_rerun_replaces_rows_and_empty_rerun_clears_them(spark, tmp_path):
+    # made-up payloads for the test: a rerun, an empty rerun and a failed fetch
     schema = snapshot_stream.PAYLOAD_SCHEMA
     districts = spark.createDataFrame([("동",)], "region string")
     import datetime as dt
