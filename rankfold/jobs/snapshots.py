@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rankfold.functions.time import hour_label
+from rankfold.operators.merge import PartitionedLatestTable
 from rankfold.operators.sinks import read_csv, read_table, write_csv, write_partitions, write_quarantine
 from rankfold.plans import listings as lp
 from rankfold.plans import snapshots as sp
@@ -63,17 +64,21 @@ def payload_validation(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, verdicts, VALIDATION_SCHEMA)
 
 
-def archive_snapshots(payloads: DataFrame, path: str) -> None:
+def archive_snapshots(payloads: DataFrame, path: str) -> DataFrame:
     """Archives the current accepted payload of each path, byte for byte, partitioned
-    by hour label and region; a rerun rewrites only the (label, region) buckets it
-    touches, and re-archiving the same rows writes the same archive."""
+    by hour label and region.  The archive is a latest-wins table: a batch rewrites
+    only the (label, region) partitions it touches, and a payload only replaces one
+    that landed earlier, so archiving the same rows again, in any order or batching,
+    gives the same archive.  Returns the touched partitions' contents."""
     checked = src.check_payloads(payloads)
     keep = F.struct("payload_id", "landed_at", "body", "snapshot_label", "region")
     current = (checked.groupBy("file_path")
                .agg(src.latest_accepted(checked, keep).alias("p"))
                .where(F.col("p").isNotNull())
                .select("p.*"))
-    write_partitions(current, path, ["snapshot_label", "region"])
+    table = PartitionedLatestTable(current.sparkSession, path, ARCHIVE_SCHEMA, ["snapshot_label", "region"],
+                                   ["landed_at", "payload_id"], ["snapshot_label", "region"])
+    return table.merge(current)
 
 
 def snapshot_archive(spark: SparkSession, root: str) -> DataFrame:

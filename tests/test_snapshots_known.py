@@ -150,3 +150,20 @@ def test_rank_exits_and_review_trend(payloads, districts):
              for r in lp.shop_review_trend(src.flatten_snapshots(payloads, districts)).collect()}
     assert trend[("동", 2)] == (4.0, 4.5, 0.5)
     assert trend[("동", 1)] == (5.0, 5.0, 0.0)
+
+
+def test_snapshot_archive_is_the_same_in_any_order_or_batching(spark, payloads, tmp_path):
+    from rankfold.jobs import snapshots as jobs
+
+    whole, pieces = str(tmp_path / "whole"), str(tmp_path / "pieces")
+    jobs.archive_snapshots(payloads, whole)
+    # the later fetch of 240101-09/rank-서 (a failure) and the rest arrive first, the
+    # accepted earlier fetches after them
+    for part in (payloads.where("payload_id >= 4"), payloads.where("payload_id < 4"), payloads):
+        jobs.archive_snapshots(part, pieces)
+
+    def read(path):
+        return sorted(tuple(r) for r in spark.read.schema(jobs.ARCHIVE_SCHEMA).parquet(path).collect())
+
+    assert read(pieces) == read(whole)
+    assert len(read(whole)) == 5
