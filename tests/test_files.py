@@ -67,3 +67,15 @@ def test_manifest_lists_files_without_reading_them(spark, tmp_path):
     (tmp_path / "rank-y.json").write_text('{"restaurants": []}')
     got = sorted((r["path"].rsplit("/", 1)[-1], r["length"]) for r in files.file_manifest(spark, str(tmp_path)).collect())
     assert got == [("rank-x.json", 2), ("rank-y.json", 19)]
+
+
+def test_typed_and_inferred_csv_and_sql_over(spark, tmp_path):
+    # made-up rating file for the test
+    (tmp_path / "ratings.csv").write_text('userId,movieId,rating,timestamp\n1,"10",4.5,100\n2,10,"3.0",\n')
+    typed = files.read_csv_typed(spark, str(tmp_path), "userId bigint, movieId bigint, rating double, timestamp bigint")
+    assert sorted(tuple(r) for r in typed.collect()) == [(1, 10, 4.5, 100), (2, 10, 3.0, None)]
+    inferred = files.read_csv_inferred(spark, str(tmp_path))
+    assert inferred.columns == ["userId", "movieId", "rating", "timestamp"]
+    assert dict(inferred.dtypes)["userId"] == "int"
+    means = files.sql_over(spark, "SELECT movieId, avg(rating) AS score FROM {r} GROUP BY movieId", r=typed)
+    assert [tuple(r) for r in means.collect()] == [(10, 3.75)]
