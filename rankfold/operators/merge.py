@@ -132,13 +132,21 @@ class PartitionedLatestTable:
         return self.spark.read.schema(self.schema).parquet(self.root)
 
     def merge(self, incoming: DataFrame) -> DataFrame:
-        """Upserts ``incoming``; returns the rewritten partitions' new contents."""
+        """Upserts ``incoming``; returns the rewritten partitions' new contents.
+
+        The incoming rows are checkpointed once to the shared checkpoint folder: they
+        feed both the rewrite and the list of touched partitions, and are often the
+        product of expensive parsing that should not run twice.
+        """
+        from rankfold.operators.sinks import write_partitions
+        from rankfold.session import work_dir
+
+        work_dir(self.spark)
         cols = [f.name for f in self.schema.fields]
-        rows = incoming.select(*cols)
+        rows = incoming.select(*cols).checkpoint()
         touched = rows.select(*self.partition_by).distinct()
         if path_exists(self.spark, self.root):
             rows = self.read().join(touched, self.partition_by, "left_semi").select(*cols).unionByName(rows)
         merged = latest_per_key(rows, self.keys, self.order).select(*cols)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*self.partition_by).parquet(self.root))
+        write_partitions(merged, self.root, self.partition_by)
         return self.read().join(touched, self.partition_by, "left_semi")

@@ -49,11 +49,20 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replaces only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by)
-     .parquet(path))
+    """Replaces only the partitions present in ``df`` (dynamic partition overwrite).
+
+    A dynamic overwrite commits partition by partition; when the table does not exist
+    yet there is nothing to replace, so the first write is a plain partitioned write
+    whose files land in place, which is much faster for tables with many partitions.
+    """
+    from rankfold.operators.merge import path_exists
+
+    writer = df.write.partitionBy(*partition_by)
+    if path_exists(df.sparkSession, path):
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("errorifexists")
+    writer.parquet(path)
 
 
 def write_quarantine(df: DataFrame, path: str) -> None:
