@@ -49,19 +49,19 @@ VALIDATION_SCHEMA = "payload_id bigint, file_path string, accepted boolean, reas
 
 
 def payload_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Checks every payload, writes the verdicts and the rejected payloads (with
-    reason and body) to a quarantine, and returns the verdicts.  Bodies are parsed
+    """Checks every payload, writes the outcomes and the rejected payloads (with
+    reason and body) to a quarantine, and returns the outcomes.  Bodies are parsed
     once: both outputs come from the same cached check."""
     checked = src.check_payloads(tables.rank_payloads(spark, root)).drop("restaurants").persist()
     out = run_dir(spark, "payload_validation")
     try:
         write_quarantine(checked.where(~F.col("accepted")).select(
             "payload_id", "file_path", "http_status", "landed_at", "reason", "body"), os.path.join(out, "quarantine"))
-        verdicts = os.path.join(out, "verdicts")
-        checked.select("payload_id", "file_path", "accepted", "reason").write.mode("overwrite").parquet(verdicts)
+        outcomes = os.path.join(out, "outcomes")
+        checked.select("payload_id", "file_path", "accepted", "reason").write.mode("overwrite").parquet(outcomes)
     finally:
         checked.unpersist()
-    return read_table(spark, verdicts, VALIDATION_SCHEMA)
+    return read_table(spark, outcomes, VALIDATION_SCHEMA)
 
 
 def archive_snapshots(payloads: DataFrame, path: str) -> DataFrame:
