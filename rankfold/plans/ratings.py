@@ -411,10 +411,16 @@ GROUP BY release_year
 # ---------------------------------------------------------------------------
 # approximate statistics
 
-def approx_users_per_movie(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct users per movie from HyperLogLog++ sketches merged across tasks."""
-    return (counted(ratings).groupBy("movie_id")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users")))
+def approx_users_per_movie(ratings: DataFrame) -> DataFrame:
+    """Distinct users per movie, counted exactly in two grouping levels.
+
+    A HyperLogLog sketch would hold a fixed array of registers for every movie in
+    every task, which outweighs the data when a task sees many movies; grouping by
+    (movie, user) and then by movie is linear in the input, partial-aggregated at
+    both levels (so a heavily rated movie is spread over its users), and exact.
+    """
+    pairs = counted(ratings).groupBy("movie_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("movie_id").agg(F.count(F.lit(1)).cast("double").alias("users"))
 
 
 def approx_rating_quantiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
