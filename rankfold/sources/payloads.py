@@ -26,8 +26,6 @@ from rankfold.operators.partitioning import spread_by
 
 SNAPSHOT_PATH = r"^([0-9]{6}-[0-9]{2})/rank-(.+)\.json$"
 
-SHOP_FIELDS = "struct<id:string,name:string,address:string,review_avg:string>"
-
 LISTING_COLUMNS = ("region", "snapshot_ts", "rank", "shop_id", "name", "address", "review_avg")
 
 
