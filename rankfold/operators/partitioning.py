@@ -15,6 +15,11 @@ def spread_by(df: DataFrame, *cols: str) -> DataFrame:
     may hold many rows; the aggregation that follows combines partially in each task
     before its own, much smaller, exchange.  The partition count comes from the
     physical plan, so no job runs.
+
+    The trade: one exchange of the raw text against parsing it on all cores.  With
+    P scan partitions and N cores, spreading pays when parsing a byte costs more
+    than moving it and P < N; JSON and XML parsing costs several times a shuffle
+    write, and a scan already as wide as the cluster is left as it is.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
