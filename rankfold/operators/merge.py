@@ -134,16 +134,14 @@ class PartitionedLatestTable:
     def merge(self, incoming: DataFrame) -> DataFrame:
         """Upserts ``incoming``; returns the rewritten partitions' new contents.
 
-        The incoming rows are checkpointed once to the shared checkpoint folder: they
-        feed both the rewrite and the list of touched partitions, and are often the
-        product of expensive parsing that should not run twice.
+        ``incoming`` is read once for the rewrite and again when the returned frame is
+        used (to know which partitions were touched); callers that use the result
+        cache whatever makes ``incoming`` expensive, such as parsed bodies.
         """
         from rankfold.operators.sinks import write_partitions
-        from rankfold.session import work_dir
 
-        work_dir(self.spark)
         cols = [f.name for f in self.schema.fields]
-        rows = incoming.select(*cols).checkpoint()
+        rows = incoming.select(*cols)
         touched = rows.select(*self.partition_by).distinct()
         if path_exists(self.spark, self.root):
             rows = self.read().join(touched, self.partition_by, "left_semi").select(*cols).unionByName(rows)

@@ -65,7 +65,14 @@ class FeedIngest:
         self.rows_path = os.path.join(self.root, "rows")
 
     def apply(self, docs: DataFrame) -> None:
-        usable = parse_docs(docs).where(F.col("usable")).select(
+        parsed = parse_docs(docs).persist()
+        try:
+            self._apply(parsed)
+        finally:
+            parsed.unpersist()
+
+    def _apply(self, parsed: DataFrame) -> None:
+        usable = parsed.where(F.col("usable")).select(
             "file_path", "doc_id", "fetched_at", F.col("doc.row").alias("rows"), "dataset", "feed_date")
         touched = self.index.merge(usable)
         exploded = touched.select("dataset", "feed_date", F.posexplode_outer("rows").alias("pos", "r"))
