@@ -68,3 +68,15 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared work folder."""
     return os.path.join(work_dir(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, name: str):
+    """Writes ``df`` once as a parquet table in a fresh run folder and reads it back.
+
+    Used for inputs that a job reads many times: the rows are computed once, the
+    lineage is cut (a lost executor costs a re-read, not a recomputation), and
+    unlike an RDD checkpoint the input is not evaluated a second time for writing.
+    """
+    path = os.path.join(run_dir(df.sparkSession, name), "table")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
