@@ -9,10 +9,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field after a comma: runs of plain characters or double-quoted spans in which
-# a doubled quote stands for one quote.  Possessive quantifiers keep the Java regex
-# engine from backtracking on long titles.
-_FIELD_AFTER_COMMA = r',((?:[^,"]++|"(?:[^"]++|"")*+")*+)'
-_QUOTED_SPAN = r'"((?:[^"]|"")*)"'
+# a doubled quote stands for one quote; a span left open runs to the end of the line.
+# Possessive quantifiers keep the Java regex engine from backtracking on long titles.
+_FIELD_AFTER_COMMA = r',((?:[^,"]++|"(?:[^"]++|"")*+(?:"|$))*+)'
+_QUOTED_SPAN = r'"((?:[^"]|"")*)(?:"|$)'
 
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"

@@ -33,9 +33,12 @@ def lines(spark):
 
 
 def test_fields_split_the_spreadsheet_way(spark):
-    df = spark.createDataFrame([('1,"Say ""Hi"", Bo",A|B',), ('a,,"",b',), (' x , "y, z" ',), ('""""',)], "line string")
+    # made-up lines for the test; the last two leave a quote open
+    df = spark.createDataFrame([('1,"Say ""Hi"", Bo",A|B',), ('a,,"",b',), (' x , "y, z" ',), ('""""',),
+                                ('1,"abc,def',), ('"a"b"c,d',)], "line string")
     got = [r[0] for r in df.select(src.csv_fields("line")).collect()]
-    assert got == [["1", 'Say "Hi", Bo', "A|B"], ["a", "", "", "b"], ["x", "y, z"], ['"']]
+    assert got == [["1", 'Say "Hi", Bo', "A|B"], ["a", "", "", "b"], ["x", "y, z"], ['"'],
+                   ["1", "abc,def"], ["abc,d"]]
 
 
 def test_classify_routes_by_content(lines):
