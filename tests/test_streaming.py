@@ -58,7 +58,9 @@ def _two_waves(tmp_path, table_path, chunks, run):
     return run(str(landing))
 
 
-def test_item_means_survive_restart(spark, sf001, tmp_path):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_item_means_survive_restart(spark, data_root, which, tmp_path):
+    sf001 = f"{data_root}/{which}"
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     got = _two_waves(tmp_path, tables.table_path(sf001, "ratings"), 4,
                      lambda folder: rating_stream.running_item_means(spark, folder, "part-*.parquet", out, ckpt,
@@ -100,13 +102,10 @@ def test_late_rows_drop_after_the_watermark(spark, tmp_path):
     assert days == {1: 1, 5: 1, 6: 1}
 
 
-@pytest.fixture(scope="module")
-def landed_payloads(spark, sf001):
-    return tables.rank_payloads(spark, sf001), tables.districts(spark, sf001)
-
-
-def test_snapshot_ingest_survives_restart(spark, sf001, tmp_path, landed_payloads):
-    payloads, districts = landed_payloads
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_snapshot_ingest_survives_restart(spark, data_root, which, tmp_path):
+    sf001 = f"{data_root}/{which}"
+    payloads, districts = tables.rank_payloads(spark, sf001), tables.districts(spark, sf001)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     ingest = _two_waves(tmp_path, tables.table_path(sf001, "rank_payloads"), 6,
                         lambda folder: snapshot_stream.ingest_snapshots(spark, folder, "part-*.parquet", districts,
@@ -142,7 +141,9 @@ def test_snapshot_rerun_replaces_rows_and_empty_rerun_clears_them(spark, tmp_pat
     assert seen == [[1, 2], [3], []]
 
 
-def test_feed_stream_survives_restart(spark, sf001, tmp_path):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_feed_stream_survives_restart(spark, data_root, which, tmp_path):
+    sf001 = f"{data_root}/{which}"
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     ingest = _two_waves(tmp_path, tables.table_path(sf001, "feed_docs"), 5,
                         lambda folder: feed_stream.ingest_feed(spark, folder, "part-*.parquet", out, ckpt,
