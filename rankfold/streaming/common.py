@@ -26,18 +26,21 @@ def file_stream(spark: SparkSession, folder: str, pattern: str, schema: StructTy
 
 
 def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                output_mode: str = "append", until_caught_up: bool = True,
+                output_mode: str = "append", every: str | None = None,
                 name: str | None = None) -> StreamingQuery:
-    """Runs ``handler`` for each micro-batch; with ``until_caught_up`` the query
-    processes everything available now and stops."""
+    """Runs ``handler`` for each micro-batch.
+
+    By default the query processes everything available now and stops (a scheduled
+    catch-up run).  With ``every`` (for example ``"5 minutes"``) it keeps running,
+    starting a micro-batch at that interval, and the caller owns the returned query.
+    """
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
-    if until_caught_up:
-        writer = writer.trigger(availableNow=True)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     query = writer.start()
-    if until_caught_up:
+    if not every:
         query.awaitTermination()
     return query
 

@@ -63,6 +63,7 @@ class FeedIngest:
         self.index = PartitionedLatestTable(spark, os.path.join(self.root, "index"), INDEX_SCHEMA,
                                             ["file_path"], ["fetched_at", "doc_id"], ["dataset", "feed_date"])
         self.rows_path = os.path.join(self.root, "rows")
+        self.query = None  # the running query, when started to keep running
 
     def apply(self, docs: DataFrame) -> None:
         parsed = parse_docs(docs).persist()
@@ -94,9 +95,10 @@ class FeedIngest:
 
 
 def ingest_feed(spark: SparkSession, folder: str, pattern: str, root: str, checkpoint: str,
-                max_files_per_trigger: int | None = None) -> FeedIngest:
-    """Runs the feed stream over the landed document files until it has caught up."""
+                max_files_per_trigger: int | None = None, every: str | None = None) -> FeedIngest:
+    """Runs the feed stream over the landed document files until it has caught up,
+    or, with ``every``, keeps it running (the query is ``ingest.query``)."""
     ingest = FeedIngest(spark, root)
     stream = file_stream(spark, folder, pattern, DOCS_SCHEMA, max_files_per_trigger)
-    run_batches(stream, lambda batch, batch_id: ingest.apply(batch), checkpoint)
+    ingest.query = run_batches(stream, lambda batch, batch_id: ingest.apply(batch), checkpoint, every=every)
     return ingest

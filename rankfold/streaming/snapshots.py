@@ -116,6 +116,7 @@ class SnapshotIngest:
         self.listings_path = os.path.join(self.root, "listings")
         self.stats_path = os.path.join(self.root, "shop_label_stats")
         self.quarantine_path = os.path.join(self.root, "quarantine")
+        self.query = None  # the running query, when started to keep running
 
     def apply(self, payloads: DataFrame, districts: DataFrame, batch_id: int) -> None:
         """Ingests one batch of landed payloads."""
@@ -158,9 +159,12 @@ class SnapshotIngest:
 
 
 def ingest_snapshots(spark: SparkSession, folder: str, pattern: str, districts: DataFrame, root: str,
-                     checkpoint: str, max_files_per_trigger: int | None = None) -> SnapshotIngest:
-    """Runs the ingest stream over the landed payload files until it has caught up."""
+                     checkpoint: str, max_files_per_trigger: int | None = None,
+                     every: str | None = None) -> SnapshotIngest:
+    """Runs the ingest stream over the landed payload files until it has caught up,
+    or, with ``every``, keeps it running (the query is ``ingest.query``)."""
     ingest = SnapshotIngest(spark, root)
     stream = file_stream(spark, folder, pattern, PAYLOAD_SCHEMA, max_files_per_trigger)
-    run_batches(stream, lambda batch, batch_id: ingest.apply(batch, districts, batch_id), checkpoint)
+    ingest.query = run_batches(stream, lambda batch, batch_id: ingest.apply(batch, districts, batch_id), checkpoint,
+                               every=every)
     return ingest

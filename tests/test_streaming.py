@@ -149,3 +149,19 @@ def test_feed_stream_survives_restart(spark, data_root, which, tmp_path):
                         lambda folder: feed_stream.ingest_feed(spark, folder, "part-*.parquet", out, ckpt,
                                                                max_files_per_trigger=1))
     assert_same_rows(ingest.rows().collect(), feed_src.feed_rows(tables.feed_docs(spark, sf001)).collect())
+
+
+def test_continuous_ingest_picks_up_new_files(spark, sf001, tmp_path):
+    staged, landing = tmp_path / "staged", tmp_path / "landing"
+    landing.mkdir()
+    paths = _land(tables.table_path(sf001, "feed_docs"), str(staged), 2)
+    os.link(paths[0], landing / os.path.basename(paths[0]))
+    ingest = feed_stream.ingest_feed(spark, str(landing), "part-*.parquet", str(tmp_path / "out"),
+                                     str(tmp_path / "ckpt"), every="1 second")
+    try:
+        ingest.query.processAllAvailable()
+        os.link(paths[1], landing / os.path.basename(paths[1]))
+        ingest.query.processAllAvailable()
+    finally:
+        ingest.query.stop()
+    assert_same_rows(ingest.rows().collect(), feed_src.feed_rows(tables.feed_docs(spark, sf001)).collect())
