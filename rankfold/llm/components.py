@@ -26,6 +26,7 @@ def components(edges: DataFrame) -> DataFrame:
     Nodes are integers.  Loops and repeated edges are harmless; null ends are dropped.
     """
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = materialize(links, "links")
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankfold.llm import bpe, mixture, outliers, simhash
+from rankfold.llm import archives, bpe, licenses, mixture, neighbours, outliers, repeats, resampling, simhash, toxicity
 from rankfold.session import materialize
 
 
@@ -48,12 +48,60 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Word statistics of every document and whether the quality rules keep it."""
-    docs = read(spark, root, "documents")
-    measured = materialize(docs.select("doc_id", "lang", "source", outliers.statistics(F.col("text")).alias("s"))
-                           .select("doc_id", "lang", "source", "s.*"), "statistics")
-    return outliers.judge(measured).select("doc_id", *outliers.COUNTS, "base_failed", "kept", "outlying")
+    measured = materialize(outliers.measured(read(spark, root, "documents"), "doc_id"), "statistics")
+    return outliers.judge(measured, outliers.fit(measured)).select("doc_id", *outliers.COUNTS, "base_failed", "kept", "outlying")
 
 
 def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprints of all documents and the groups of near copies they form."""
     return simhash.near_duplicates(read(spark, root, "documents"), shingle=4, most=4)
+
+
+def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Links between near-duplicate embeddings, their components, and which vector of each stays."""
+    return neighbours.near_duplicates(read(spark, root, "embeddings"), least=0.95)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the labels is held out from learning."""
+    docs, labels = read(spark, root, "documents"), read(spark, root, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    chosen = labels.where(~held_out & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(toxicity.SAMPLE)
+    labelled = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled")
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.fit(labelled).score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def quality_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Importance of every document towards the well-written ones, and whether the sample keeps it.
+
+    The sample is as large as the share of well-written documents among labelled ones.
+    """
+    labels = read(spark, root, "labels")
+    share = labels.agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0]
+    weighed = resampling.weigh(read(spark, root, "documents"), labels.where("quality = 1").select("doc_id"))
+    return resampling.resample(weighed, share)
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in all documents, with their wording differences from the templates."""
+    return licenses.scan(read(spark, root, "documents"))
+
+
+def audit_replicas(pages: DataFrame, replica: DataFrame) -> DataFrame:
+    """Archives both copies of ``pages`` and locates the records in which they differ.
+
+    Returns the ids of the pages at those places, from the first copy.
+    """
+    first, second = (archives.write_records(p) for p in (pages, replica))
+    first = materialize(first, "archive")
+    found = archives.audit(archives.digest_tree(first), archives.digest_tree(second))
+    return found.join(first.select("archive", "offset", "page_id"), ["archive", "offset"], "left").select(
+        "page_id", "archive", "offset", "first_digest", "second_digest")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document is passages of 200 bytes or more found elsewhere, and what is left."""
+    found = repeats.remove_repeats(read(spark, root, "documents").select("doc_id", "text"), length=200)
+    return found.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", "repeats.kept_sha256")

@@ -71,6 +71,11 @@ def statistics(text: Column) -> Column:
     return F.arrow_udf(counts, ", ".join(f"{c} long" for c in COUNTS))(text)
 
 
+def measured(docs: DataFrame, *carried: str) -> DataFrame:
+    """Language, source, the ``carried`` columns and the counts of each document."""
+    return docs.select(*carried, "lang", "source", statistics(F.col("text")).alias("s")).select(*carried, "lang", "source", "s.*")
+
+
 def base_failed() -> Column:
     return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 
@@ -105,37 +110,39 @@ def inverse(columns: int, ridge: list[float]) -> Column:
     return F.pandas_udf(invert, "array<double>")(F.array(*(F.col(f"c{min(i, j)}{max(i, j)}") for i in range(columns) for j in range(columns))))
 
 
-def distances(measured: DataFrame) -> DataFrame:
-    """``measured`` with ``outlying``: the squared distance from the group's robust centre,
-    over the group's median distance; null where the group has no estimate."""
-    x = features()
-    d = len(x)
+def fit(measured: DataFrame) -> DataFrame:
+    """Robust centre, inverse scatter and median distance of each language and source of ``measured``."""
+    d = len(features())
     ridge = [0.0004] * d
     key = ["lang", "source"]
-    rows = measured.withColumn("x", F.array(*x)).withColumn("judged", ~base_failed())
-    judged = rows.where("judged").select(*key, "x")
+    judged = measured.where(~base_failed()).select(*key, F.array(*features()).alias("x"))
     groups = judged.groupBy(*key).agg(
         F.count("*").alias("n"), F.array(*(F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(d))).alias("centre"))
     flat = [1 / r if i == j else 0.0 for i, r in enumerate(ridge) for j in range(d)]
     groups = groups.where(F.col("n") >= LEAST).select(
         *(F.col(k).alias(f"group_{k}") for k in key), "centre", F.array(*map(F.lit, flat)).alias("inverse"))
-    same = F.col("lang").eqNullSafe(F.col("group_lang")) & F.col("source").eqNullSafe(F.col("group_source"))
     for step in range(STEPS + 1):
-        near = judged.join(groups, same).select(*key, "x", distance(F.col("x"), F.col("centre"), F.col("inverse"), d).alias("far"))
+        near = judged.join(groups, same_group()).select(*key, "x", distance(F.col("x"), F.col("centre"), F.col("inverse"), d).alias("far"))
         half = near.groupBy(*(F.col(k).alias(f"group_{k}") for k in key)).agg(F.percentile_approx("far", 0.5, 1000).alias("median"))
         if step == STEPS:
-            groups = groups.join(half.toDF("lang", "source", "median"), same).drop(*key)
-            break
-        moments = near.join(half, same).where("far <= median").groupBy(*key).agg(
+            return materialize(groups.join(half.toDF(*key, "median"), same_group()).drop(*key), "scatter")
+        moments = near.join(half, same_group()).where("far <= median").groupBy(*key).agg(
             F.array(*(F.avg(F.col("x")[i]) for i in range(d))).alias("centre"),
             *(F.covar_pop(F.col("x")[i], F.col("x")[j]).alias(f"c{i}{j}") for i in range(d) for j in range(i, d)))
         groups = materialize(moments.select(*(F.col(k).alias(f"group_{k}") for k in key), "centre", inverse(d, ridge).alias("inverse")), "scatter")
-    judged = rows.join(groups, same, "left")
-    return judged.withColumn("outlying", distance(F.col("x"), F.col("centre"), F.col("inverse"), d) / F.greatest("median", F.lit(1.0))).drop(
-        "x", "judged", "centre", "inverse", "median", "group_lang", "group_source")
 
 
-def judge(measured: DataFrame) -> DataFrame:
-    """``measured`` with ``base_failed``, ``outlying`` and ``kept``."""
-    return distances(measured).withColumn("base_failed", base_failed()).withColumn(
-        "kept", ~F.col("base_failed") & (F.coalesce("outlying", F.lit(0.0)) <= FAR))
+def same_group() -> Column:
+    return F.col("lang").eqNullSafe(F.col("group_lang")) & F.col("source").eqNullSafe(F.col("group_source"))
+
+
+def judge(measured: DataFrame, groups: DataFrame) -> DataFrame:
+    """``measured`` with ``base_failed``, ``outlying`` and ``kept``.
+
+    ``outlying`` is the squared distance from the group's robust centre over the group's
+    median distance, and null where the group has no estimate.
+    """
+    x = features()
+    far = distance(F.array(*x), F.col("centre"), F.col("inverse"), len(x)) / F.greatest("median", F.lit(1.0))
+    judged = measured.join(groups, same_group(), "left").select(*measured.columns, base_failed().alias("base_failed"), far.alias("outlying"))
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.coalesce("outlying", F.lit(0.0)) <= FAR))

@@ -160,12 +160,25 @@ def links(codes: DataFrame, most: int, blocks: int) -> DataFrame:
     return keyed.repartition("choice", "bits").mapInArrow(spanning, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 4, most: int = 4, blocks: int = 6) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` of every row of ``docs``."""
-    marked = materialize(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("code")), "fingerprints")
+def grouped(docs: DataFrame, shingle: int, most: int, blocks: int = 6) -> DataFrame:
+    """``doc_id, k, code, component_id, root`` of every row of ``docs``; ``k`` is a hash of its text."""
+    marked = docs.select("doc_id", F.xxhash64("text").alias("k"), fingerprint(F.col("text"), shingle).alias("code"))
+    marked = materialize(marked, "fingerprints")
     codes = marked.groupBy("code").agg(F.min("doc_id").alias("least"))
     roots = components(links(codes, most, blocks)).withColumnRenamed("node", "code")
-    grouped = materialize(codes.join(roots, "code", "left").select("code", "least", F.coalesce("root", "code").alias("root")), "groups")
-    named = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = grouped.join(named, "root").select("code", "component_id")
-    return marked.join(named, "code").select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
+    named = materialize(codes.join(roots, "code", "left").select("code", "least", F.coalesce("root", "code").alias("root")), "groups")
+    least = named.groupBy("root").agg(F.min("least").alias("component_id"))
+    return marked.join(named.join(least, "root").select("code", "root", "component_id"), "code")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 4, most: int = 4) -> DataFrame:
+    """``doc_id, fingerprint, component_id`` of every row of ``docs``."""
+    return grouped(docs, shingle, most).select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one(docs: DataFrame, shingle: int = 4, most: int = 4) -> DataFrame:
+    """The row of ``docs`` with the smallest id from each group of near-duplicates."""
+    first = grouped(docs, shingle, most).groupBy("root").agg(F.min(F.struct(F.isnull("doc_id").alias("none"), "doc_id", "k")).alias("first"))
+    first = first.select(F.col("first.doc_id").alias("first_id"), F.col("first.k").alias("first_k"))
+    kept = docs.withColumn("k", F.xxhash64("text")).join(first, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("k") == F.col("first_k")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "k"]).select(*docs.columns)
