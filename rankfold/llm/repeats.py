@@ -30,7 +30,7 @@ from rankfold.llm.suffixes import common_prefixes, suffix_array
 from rankfold.session import materialize
 
 #: Bytes of an anchor; bytes of stretches sorted together; windows hashed at once.
-ANCHOR, SHARD, AT_ONCE = 32, 1 << 20, 1 << 16
+ANCHOR, SHARD, AT_ONCE = 32, 1 << 18, 1 << 16
 #: Stands between stretches; no UTF-8 text holds it.
 GAP = b"\xff"
 _ODD = np.random.default_rng(7).integers(1 << 63, size=257, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -194,7 +194,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     often = found.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1").select("anchor")
     repeated = found.join(often, "anchor").groupBy("k1").agg(F.collect_set("anchor").alias("anchors"))
     covered = materialize(match(candidates(texts, repeated, length), length), "ranges")
-    ranges = covered.distinct().groupBy(*KEY).agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
+    ranges = covered.groupBy(*KEY).agg(F.collect_set(F.struct("low", "high")).alias("ranges"))
     ranges = ranges.select(*(F.col(k).alias(f"range_{k}") for k in KEY), "ranges")
     joined = docs.join(ranges, (keys[0] == F.col("range_k1")) & (keys[1] == F.col("range_k2")), "left")
     return joined.select(*docs.columns, cut(F.col("text"), F.col("ranges")).alias("repeats"))
