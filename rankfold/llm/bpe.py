@@ -13,26 +13,27 @@ Defined results: a null or empty text has no tokens; text of any length is encod
 
 from __future__ import annotations
 
+import gc
 import itertools
 import json
 import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 END = "</w>"
-MAX_WORDS = 400_000
-#: Characters that ``str.split`` takes for white space and tokenizers do not.
-SEPARATORS = "\x1c\x1d\x1e\x1f"
-TOGETHER = 1 << 23
+MAX_WORDS = 600_000
+#: Bytes of text whose distinct words are encoded together.
+TOGETHER = 1 << 24
 #: Text of these characters (no "<", no accents apart from their letters) needs no normalizer but lower case.
 PLAIN = re.compile("[!-;=-~À-ÖØ-öø-ÿ]+")
 PLAIN_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
@@ -88,10 +89,12 @@ class TrieEncoder:
         found, states, before = {}, [""], ""
         for word in sorted(words):
             last = len(word)
-            shared = min(last, len(before)) - 1
-            while not word.startswith(before[:max(shared, 0)]):
-                shared -= 1
-            del states[max(shared, 0) + 1:]
+            shared = 0
+            for a, b in zip(word, before):
+                if a != b:
+                    break
+                shared += 1
+            del states[min(shared, last - 1) + 1:]
             for n in range(len(states), last + 1):
                 end = END if n == last else ""
                 for length in lengths.get(word[max(n - 3, 0):n] + end, (2, 1)):
@@ -141,32 +144,54 @@ class TrieEncoder:
             self.pieces.clear()
         if len(self.neighbours) > MAX_WORDS:
             self.neighbours.clear()
+        gc.disable()  # the many new tuples hold no cycles, and looking for some takes a third of the time
         parts = {piece: self.words(piece) for piece in pieces}
         encoded = self.encode_words(set(itertools.chain.from_iterable(parts.values())).difference(self.special))
         encoded |= {w: (i,) for w, i in self.special.items()}
         for piece, words in parts.items():
             self.pieces[piece] = encoded[words[0]] if len(words) == 1 else tuple(
                 itertools.chain.from_iterable(map(encoded.__getitem__, words)))
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """Token ids of each text.  Texts are taken together up to ``TOGETHER`` characters."""
-        start = size = 0
-        for end, text in enumerate([*texts, None]):
-            if text is None or size + len(text) > TOGETHER and end > start:
-                split = [split_spaces(t) for t in texts[start:end]]
-                seen = set(itertools.chain.from_iterable(split))
-                if new := seen.difference(self.pieces):
-                    self.learn(new)
-                    if missing := seen.difference(self.pieces):
-                        self.learn(missing)
-                for pieces in split:
-                    yield np.fromiter(itertools.chain.from_iterable(map(self.pieces.__getitem__, pieces)), np.int32)
-                start, size = end, 0
-            size += len(text or "")
-
-
-def split_spaces(text: str) -> list[str]:
-    return text.split() if not any(c in text for c in SEPARATORS) else re.findall(rf"(?:[{SEPARATORS}]|\S)+", text)
+        gc.enable()
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Token ids of each text.  Only distinct pieces between white space are looked up."""
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        coded = split.flatten().dictionary_encode()
+        pieces = coded.dictionary.to_pylist()
+        if new := set(pieces).difference(self.pieces):
+            self.learn(new)
+            self.learn(set(pieces).difference(self.pieces))
+        known = [self.pieces[p] for p in pieces]
+        size = np.fromiter(map(len, known), np.int64, len(known))
+        flat = np.fromiter(itertools.chain.from_iterable(known), np.int32, size.sum())
+        row = coded.indices.to_numpy()
+        length = size[row]
+        end = np.cumsum(length)
+        ids = flat[np.repeat((np.cumsum(size) - size)[row] - (end - length), length) + np.arange(end[-1] if len(end) else 0)]
+        ends = np.r_[0, end][split.offsets.to_numpy() - split.offsets[0].as_py()]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
+
+    @cached_property
+    def vocabulary(self) -> pa.Array:
+        return pa.array([self.tokens.get(i, "") for i in range(max(self.tokens) + 1)])
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The tokens of each row, joined by spaces."""
+        tokens = self.vocabulary.take(ids.flatten())
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), tokens), " ")
+        return pc.if_else(ids.is_valid(), joined, pa.scalar(None, pa.string()))
+
+
+def by_size(texts: pa.Array, most: int = TOGETHER) -> Iterator[pa.Array]:
+    """Slices of up to ``most`` bytes, or one longer text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + most, "right")))
+        yield texts.slice(start, stop - start)
+        start = stop
 
 
 @lru_cache(maxsize=2)
@@ -185,18 +210,11 @@ def encode(text: Column, file: str) -> Column:
 
     def ids(texts: pa.Array) -> pa.Array:
         known = encoder(SparkFiles.get(file))
-        rows = list(known.encode([t or "" for t in texts.to_pylist()]))
-        offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*rows, np.empty(0, np.int32)])))
+        return pa.concat_arrays([known.encode(part) for part in by_size(texts)] or [pa.array([], pa.list_(pa.int32()))])
 
     return F.arrow_udf(ids, "array<int>")(text)
 
 
 def decode(ids: Column, file: str) -> Column:
     """The text of token ids: their vocabulary entries joined by spaces, special tokens included."""
-
-    def texts(rows: pa.Array) -> pa.Array:
-        token = encoder(SparkFiles.get(file)).tokens.__getitem__
-        return pa.array([" ".join(map(token, row.values.to_numpy().tolist())) if row.is_valid else None for row in rows], pa.string())
-
-    return F.arrow_udf(texts, "string")(ids)
+    return F.arrow_udf(lambda rows: encoder(SparkFiles.get(file)).decode(rows), "string")(ids)
