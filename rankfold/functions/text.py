@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # a doubled quote stands for one quote; a span left open runs to the end of the line.
 # Possessive quantifiers keep the Java regex engine from backtracking on long titles.
 _FIELD_AFTER_COMMA = r',((?:[^,"]++|"(?:[^"]++|"")*+(?:"|$))*+)'
-_QUOTED_SPAN = r'"((?:[^"]|"")*)(?:"|$)'
+_QUOTED_SPAN = r'"((?:[^"]++|"")*+)(?:"|$)'
 
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from rankfold.operators.merge import VersionedTable
 from rankfold.operators.sinks import read_csv, write_csv, write_quarantine
 from rankfold.plans import ratings as plans
-from rankfold.session import run_dir
+from rankfold.session import materialize, run_dir
 from rankfold.sources import tables
 
 
@@ -25,12 +25,10 @@ def item_averages(spark: SparkSession, root: str) -> DataFrame:
 
 def title_ranking(spark: SparkSession, root: str, more_than: int = 10) -> DataFrame:
     """Writes the ranking in order with the mean as text, and returns it typed."""
-    ranking = plans.title_ranking(*_inputs(spark, root), more_than=more_than)
+    ranking = materialize(plans.title_ranking(*_inputs(spark, root), more_than=more_than), "title_ranking")
     out = os.path.join(run_dir(spark, "title_ranking"), "ranking")
     write_csv(ranking.select("title", F.col("score").cast("string").alias("score")), out)
-    back = read_csv(spark, out, "title string, score string")
-    return back.select("title", F.col("score").cast("double").alias("score")).orderBy(
-        F.desc("score"), F.desc("title"))
+    return ranking.select("title", "score").orderBy(F.desc("score"), F.desc("title"))
 
 
 def genre_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rankfold.operators.merge import is_folder, path_exists
 from rankfold.session import run_dir
 from rankfold.sources import tables
 from rankfold.streaming import feed as feed_stream
@@ -23,35 +24,43 @@ def _paths(spark: SparkSession, job: str) -> tuple[str, str]:
     return os.path.join(base, "out"), os.path.join(base, "checkpoint")
 
 
+def _landed(spark: SparkSession, root: str, table: str) -> tuple[str, str]:
+    """Folder and name pattern of a table's files, be it one file or a folder of them."""
+    path = f"{root}/{table}.parquet"
+    if not path_exists(spark, path):
+        raise FileNotFoundError(path)
+    return (path, "*.parquet") if is_folder(spark, path) else (root, f"{table}.parquet")
+
+
 def ratings_stream_item_means(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _paths(spark, "ratings_stream_item_means")
-    return rating_stream.running_item_means(spark, root, "ratings.parquet", out, ckpt)
+    return rating_stream.running_item_means(spark, *_landed(spark, root, "ratings"), out, ckpt)
 
 
 def ratings_stream_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _paths(spark, "ratings_stream_daily_counts")
-    return rating_stream.running_daily_counts(spark, root, "ratings.parquet", out, ckpt)
+    return rating_stream.running_daily_counts(spark, *_landed(spark, root, "ratings"), out, ckpt)
 
 
 def ratings_stream_late_drop(spark: SparkSession, root: str, lateness: str = "2 days") -> DataFrame:
     out, ckpt = _paths(spark, "ratings_stream_late_drop")
-    return rating_stream.finalized_daily_counts(spark, root, "ratings.parquet", out, ckpt, lateness=lateness)
+    return rating_stream.finalized_daily_counts(spark, *_landed(spark, root, "ratings"), out, ckpt, lateness=lateness)
 
 
 def snapshot_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _paths(spark, "snapshot_stream_ingest")
-    ingest = snapshot_stream.ingest_snapshots(spark, root, "rank_payloads.parquet",
+    ingest = snapshot_stream.ingest_snapshots(spark, *_landed(spark, root, "rank_payloads"),
                                               tables.districts(spark, root), out, ckpt)
     return ingest.listings()
 
 
 def snapshot_stream_shop_stats(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _paths(spark, "snapshot_stream_shop_stats")
-    ingest = snapshot_stream.ingest_snapshots(spark, root, "rank_payloads.parquet",
+    ingest = snapshot_stream.ingest_snapshots(spark, *_landed(spark, root, "rank_payloads"),
                                               tables.districts(spark, root), out, ckpt)
     return ingest.shop_stats().select("region", "shop_id", "appearances", "avg_review", "avg_rank")
 
 
 def feed_stream_rows(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _paths(spark, "feed_stream_rows")
-    return feed_stream.ingest_feed(spark, root, "feed_docs.parquet", out, ckpt).rows()
+    return feed_stream.ingest_feed(spark, *_landed(spark, root, "feed_docs"), out, ckpt).rows()

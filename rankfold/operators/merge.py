@@ -16,12 +16,15 @@ and writes the next version; readers always see a complete version.  Spark write
 from __future__ import annotations
 
 import os
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rankfold.operators.sinks import write_partitions
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Per key, the row whose ``order`` tuple is greatest (NULLs rank lowest)."""
@@ -99,10 +102,19 @@ class VersionedTable:
         return self.read(version)
 
 
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    fs, p = _file_system(spark, path)
+    return fs.exists(p)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _file_system(spark, path)
+    return fs.getFileStatus(p).isDirectory()
 
 
 class PartitionedLatestTable:
@@ -110,11 +122,10 @@ class PartitionedLatestTable:
 
     Every key lives in exactly one partition (the partition columns are a function of
     the key).  A merge reads the existing rows of the partitions that the incoming
-    rows touch (a semi-join on the partition columns, so the scan prunes the rest),
-    keeps the latest row per key and replaces just those partitions with dynamic
-    partition overwrite.  Spark stages the new files and swaps partitions at job
-    commit, so a failed merge leaves the table as it was, and because latest-wins is
-    idempotent a replayed merge writes the same partitions again.
+    rows touch, keeps the latest row per key and writes the result to a pending folder
+    first.  Only then are the partitions replaced from there.  Replacing is not atomic, so
+    a merge that was stopped may leave a partition missing; the next read or merge sees
+    the pending folder without its done marker and replaces the partitions again.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str],
@@ -126,7 +137,22 @@ class PartitionedLatestTable:
         self.order = list(order)
         self.partition_by = list(partition_by)
 
+    def _replace(self, pending: str) -> None:
+        """Puts the partitions of a complete ``pending`` folder in place and marks it done."""
+        write_partitions(self.spark.read.schema(self.schema).parquet(pending), self.root, self.partition_by)
+        fs, done = _file_system(self.spark, f"{pending}.done")
+        fs.create(done).close()
+
+    def recover(self) -> None:
+        """Finishes merges that were stopped while replacing partitions, oldest first."""
+        names = set(_list_dirs(self.spark, f"{self.root}.pending"))
+        for name in sorted(names):
+            pending = f"{self.root}.pending/{name}"
+            if path_exists(self.spark, f"{pending}/_SUCCESS") and not path_exists(self.spark, f"{pending}.done"):
+                self._replace(pending)
+
     def read(self) -> DataFrame:
+        self.recover()
         if not path_exists(self.spark, self.root):
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.root)
@@ -138,13 +164,14 @@ class PartitionedLatestTable:
         used (to know which partitions were touched); callers that use the result
         cache whatever makes ``incoming`` expensive, such as parsed bodies.
         """
-        from rankfold.operators.sinks import write_partitions
-
         cols = [f.name for f in self.schema.fields]
         rows = incoming.select(*cols)
         touched = rows.select(*self.partition_by).distinct()
-        if path_exists(self.spark, self.root):
-            rows = self.read().join(touched, self.partition_by, "left_semi").select(*cols).unionByName(rows)
-        merged = latest_per_key(rows, self.keys, self.order).select(*cols)
-        write_partitions(merged, self.root, self.partition_by)
+        existing = self.read()
+        rows = existing.join(touched, self.partition_by, "left_semi").select(*cols).unionByName(rows)
+        pending = f"{self.root}.pending/{time.time_ns():020d}"
+        latest_per_key(rows, self.keys, self.order).select(*cols).write.parquet(pending)
+        self._replace(pending)
+        fs, made_here = _file_system(self.spark, pending)
+        fs.delete(made_here, True)
         return self.read().join(touched, self.partition_by, "left_semi")

@@ -1,27 +1,17 @@
-"""Partitioning decisions made from the plan, not from the data."""
+"""Partitioning decisions that depend on settings, not on the data."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 
-def spread_by(df: DataFrame, *cols: str) -> DataFrame:
-    """Hash-partitions ``df`` by ``cols`` when its scan yields fewer partitions than
-    the cluster has cores, otherwise leaves it alone.
+def spread_by(df: DataFrame, *cols: str, partitions: int | None = None) -> DataFrame:
+    """Hash-partitions ``df`` by ``cols`` into ``partitions`` parts.
 
-    Used before CPU-heavy per-row parsing of wide text columns (JSON and XML
-    bodies): a landed table written as one large row group would otherwise be parsed
-    by a single task.  Spread by a unique key (a row id), not by a grouping key that
-    may hold many rows; the aggregation that follows combines partially in each task
-    before its own, much smaller, exchange.  The partition count comes from the
-    physical plan, so no job runs.
-
-    The trade: one exchange of the raw text against parsing it on all cores.  With
-    P scan partitions and N cores, spreading pays when parsing a byte costs more
-    than moving it and P < N; JSON and XML parsing costs several times a shuffle
-    write, and a scan already as wide as the cluster is left as it is.
+    Used before CPU-heavy per-row parsing of wide text columns (JSON and XML bodies): a
+    landed table written as one large row group would otherwise be parsed by one task.
+    Spread by a unique key (a row id), not by a grouping key that may hold many rows.
+    By default there are ``spark.sql.shuffle.partitions`` parts; set it to a few times the
+    cluster's cores.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *cols)
+    return df.repartition(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cols)

@@ -2,8 +2,8 @@
 
 Jobs that write tables (sinks, quarantines, checkpoints, stream state) put them
 under the folder named by ``spark.checkpoint.dir``, which on a cluster is a shared
-file system every executor can reach.  When a session has no such setting (a
-local test run) one is created once per session in the local temp area.
+file system every executor can reach.  A session on one machine may leave it
+unset and gets a folder in the local temp area; on a cluster that is an error.
 """
 
 from __future__ import annotations
@@ -56,6 +56,8 @@ def work_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     path = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
     if not path:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
         app = sc.applicationId
         if app not in _LOCAL_WORK:
             _LOCAL_WORK[app] = tempfile.mkdtemp(prefix="rankfold-")

@@ -39,22 +39,24 @@ def path_region(path: Column) -> Column:
     return F.when(path.rlike(SNAPSHOT_PATH), F.regexp_extract(path, SNAPSHOT_PATH, 2))
 
 
-def _closes_like_it_opens(body: Column) -> Column:
-    # The variant parser stops after the first complete value; a body with trailing
-    # text after its closing brace or bracket is not one well-formed JSON value.
-    trimmed = F.regexp_replace(body, r"^\s+|\s+$", "")
-    first, last = F.substring(trimmed, 1, 1), F.substring(trimmed, -1, 1)
-    return (F.when(first == "{", last == "}")
-            .when(first == "[", last == "]")
-            .when(first == '"', last == '"')
-            .otherwise(F.lit(True)))
+_END = "end of body"
+
+
+def _one_value(body: Column) -> Column:
+    """The body as a variant if it is one well-formed JSON value, NULL otherwise.
+
+    The parser stops after the first complete value.  Inside an array, with a marker
+    behind it, the body must end where the marker begins.
+    """
+    inside = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')))
+    ends = F.try_variant_get(inside, "$[1]", "string") == _END
+    return F.when(ends, F.try_variant_get(inside, "$[0]", "variant"))
 
 
 def restaurants_of(body: Column) -> Column:
     """The ``restaurants`` array of a body that is one well-formed JSON object holding
     an array there; NULL for anything else."""
-    doc = F.try_parse_json(body)
-    return F.when(_closes_like_it_opens(body), F.try_variant_get(doc, "$.restaurants", "array<variant>"))
+    return F.try_variant_get(_one_value(body), "$.restaurants", "array<variant>")
 
 
 def check_payloads(payloads: DataFrame) -> DataFrame:
@@ -71,8 +73,8 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
     path = F.col("file_path")
     label = path_label(path)
     path_ok = F.coalesce(label_is_valid(label) & (path_region(path) != ""), F.lit(False))
-    doc = F.when((F.col("http_status") == 200) & path_ok, F.try_parse_json("body"))
-    json_ok = doc.isNotNull() & _closes_like_it_opens(F.col("body"))
+    doc = F.when((F.col("http_status") == 200) & path_ok, _one_value(F.col("body")))
+    json_ok = doc.isNotNull()
     restaurants = F.try_variant_get(doc, "$.restaurants", "array<variant>")
     reason = (F.when(F.col("http_status") != 200, "status")
               .when(~path_ok, "path")
@@ -92,12 +94,24 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
     return check_payloads(payloads).select("payload_id", "file_path", "accepted", "reason")
 
 
+def _typed(shop: Column, field: str, *kinds: str) -> Column:
+    """A field's value as text if its JSON type is one of ``kinds``."""
+    value = F.try_variant_get(shop, f"$.{field}", "variant")
+    return F.when(F.schema_of_variant(value).isin(*kinds), F.try_variant_get(shop, f"$.{field}", "string"))
+
+
+def _shop_id(shop: Column) -> Column:
+    """An id that is a JSON integer or a string of digits."""
+    text = _typed(shop, "id", "STRING")
+    return F.coalesce(_typed(shop, "id", "BIGINT"), F.when(text.rlike("^[0-9]+$"), text))
+
+
 def _compact_shops(restaurants: Column) -> Column:
     """Each array element reduced to its id, name, address and review_avg as text."""
     return F.transform(restaurants, lambda e: F.struct(
-        F.try_variant_get(e, "$.id", "string").alias("id"),
-        F.try_variant_get(e, "$.name", "string").alias("name"),
-        F.try_variant_get(e, "$.address", "string").alias("address"),
+        _shop_id(e).alias("id"),
+        _typed(e, "name", "STRING").alias("name"),
+        _typed(e, "address", "STRING").alias("address"),
         F.try_variant_get(e, "$.review_avg", "string").alias("review_avg"),
     ))
 
