@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 END = "</w>"
-MAX_WORDS = 600_000
+MAX_WORDS = 300_000
 #: Bytes of text whose distinct words are encoded together.
-TOGETHER = 1 << 24
+TOGETHER = 1 << 22
 #: Text of these characters (no "<", no accents apart from their letters) needs no normalizer but lower case.
 PLAIN = re.compile("[!-;=-~À-ÖØ-öø-ÿ]+")
 PLAIN_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
