@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 END = "</w>"
-MAX_WORDS = 300_000
+MAX_WORDS = 150_000
+ROWS = 1000
 #: Bytes of text whose distinct words are encoded together.
 TOGETHER = 1 << 22
 #: Text of these characters (no "<", no accents apart from their letters) needs no normalizer but lower case.
@@ -200,7 +201,12 @@ def encoder(path: str) -> TrieEncoder:
 
 
 def shared_file(spark: SparkSession, path: str) -> str:
-    """Ships a tokenizer file to all executors; returns the name they find it by."""
+    """Ships a tokenizer file to all executors; returns the name they find it by.
+
+    Also has the session hand texts to Python ``ROWS`` at a time: a batch, its ids and the
+    word store are in a worker's memory together.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS)
     spark.sparkContext.addFile(path)
     return os.path.basename(path)
 
