@@ -6,7 +6,8 @@ encoding of any prefix is read by stepping back token by token, and words that s
 prefix share its states.  The last token of a node is the one vocabulary entry that ends
 there and that merges leave alone next to the last token before it.
 
-Workers keep the words they have encoded, up to ``MAX_WORDS``, between batches and tasks.
+Workers keep encoded words between batches and tasks, in two generations: when the newer
+one exceeds ``MAX_WORDS`` it becomes the older one, so words in use stay and others leave.
 
 Defined results: a null or empty text has no tokens; text of any length is encoded whole.
 """
@@ -34,7 +35,9 @@ END = "</w>"
 MAX_WORDS = 150_000
 ROWS = 1000
 #: Bytes of text whose distinct words are encoded together.
-TOGETHER = 1 << 22
+TOGETHER = 1 << 21
+#: Trie levels between states that are always worked out.
+DEEP = 100
 #: Text of these characters (no "<", no accents apart from their letters) needs no normalizer but lower case.
 PLAIN = re.compile("[!-;=-~À-ÖØ-öø-ÿ]+")
 PLAIN_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
@@ -54,6 +57,8 @@ class TrieEncoder:
                       for r, m in enumerate(spec["model"]["merges"])}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: t for t, i in (self.ids | self.special).items()}
+        #: Ids are kept as four bytes each, so that encodings join into an array at once.
+        self.codes = {t: i.to_bytes(4, "little") for t, i in (self.ids | self.special).items()}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.neighbours: dict[tuple[str, str], bool] = {}
         self.whole = {t for t in self.ids if self.merge(t) == [t]}
@@ -64,7 +69,8 @@ class TrieEncoder:
             if len(body) > 2:
                 endings[body[-3:] + t[len(body):]].add(len(body))
         self.lengths = {e: (*sorted(n, reverse=True), 2, 1) for e, n in endings.items()}
-        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def merge(self, *parts: str) -> list[str]:
         """Plain BPE over the symbols of ``parts``: always the best-ranked pair, leftmost first."""
@@ -74,59 +80,69 @@ class TrieEncoder:
         if body != text and symbols:
             symbols[-1] += END
         while len(symbols) > 1:
-            rank, at = min((self.ranks.get(pair, len(self.ranks)), i) for i, pair in enumerate(itertools.pairwise(symbols)))
+            ranks = [*map(self.ranks.get, itertools.pairwise(symbols), itertools.repeat(len(self.ranks)))]
+            rank = min(ranks)
             if rank == len(self.ranks):
                 break
+            at = ranks.index(rank)
             symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
         return symbols
 
-    def encode_words(self, words: set[str]) -> dict[str, tuple[int, ...]]:
+    def encode_words(self, words: set[str]) -> dict[str, bytes]:
         """Token ids of each word, given in the tokenizer's byte alphabet.
 
         Sorted words are the leaves of their trie in depth-first order: what two
-        neighbours share is the path they have in common, and its states stay.
+        neighbours share is the path they have in common, and its states stay.  A state
+        is worked out when a node below it first asks for it.
         """
-        whole, lengths, known, number = self.whole, self.lengths, self.neighbours, self.ids
-        found, states, before = {}, [""], ""
+        whole, lengths, known, ranks, codes = self.whole, self.lengths, self.neighbours, self.ranks, self.codes
+        states: list[str | None] = [""]
+
+        def last_token(n: int, end: str = "") -> str:
+            for length in lengths.get(word[max(n - 3, 0):n] + end, (2, 1)):
+                if length > n:
+                    continue
+                token = word[n - length:n] + end
+                if token in whole:
+                    if length == n:
+                        return token
+                    before = states[n - length]
+                    if before is None:
+                        before = states[n - length] = last_token(n - length)
+                    pair = (before, token)
+                    fits = known.get(pair)
+                    if fits is None:
+                        fits = known[pair] = pair not in ranks and self.merge(*pair) == [*pair]
+                    if fits:
+                        return token
+            raise ValueError(f"no token ends {word[:n]!r}")
+
+        found, previous = {}, ""
         for word in sorted(words):
-            last = len(word)
+            size = len(word)
             shared = 0
-            for a, b in zip(word, before):
+            for a, b in zip(word, previous):
                 if a != b:
                     break
                 shared += 1
-            del states[min(shared, last - 1) + 1:]
-            for n in range(len(states), last + 1):
-                end = END if n == last else ""
-                for length in lengths.get(word[max(n - 3, 0):n] + end, (2, 1)):
-                    if length > n:
-                        continue
-                    token = word[n - length:n] + end
-                    if token in whole:
-                        if length == n:
-                            break
-                        pair = (states[n - length], token)
-                        fits = known.get(pair)
-                        if fits is None:
-                            fits = known[pair] = self.merge(*pair) == [*pair]
-                        if fits:
-                            break
-                else:
-                    raise ValueError(f"no token ends {word[:n]!r}")
-                if end:
-                    ids, at = [number[token]], n - length
-                    while at:
-                        token = states[at]
-                        ids.append(number[token])
-                        at -= len(token)
-                    found[word] = tuple(reversed(ids))
-                else:
-                    states.append(token)
-            before = word
+            del states[min(shared, size - 1) + 1:]
+            states += [None] * (size - len(states))
+            for n in range(DEEP, size, DEEP):  # so that a very long word does not nest calls as deep as it is long
+                states[n] = states[n] or last_token(n)
+            token = last_token(size, END)
+            ids, at = codes[token], size - len(token) + len(END)
+            while at:
+                token = states[at] = states[at] or last_token(at)
+                ids = codes[token] + ids
+                at -= len(token)
+            found[word] = ids
+            previous = word
         return found
 
     def words(self, piece: str) -> list[str]:
         """The words and special tokens of a piece of text without white space."""
+        if piece.isascii() and piece.isalpha():
+            return [piece.lower()]
         if PLAIN.fullmatch(piece):
             found = PLAIN_WORDS.findall(piece.lower())
             return found if piece.isascii() else [w.encode().decode("latin-1").translate(BYTES) for w in found]
@@ -139,32 +155,37 @@ class TrieEncoder:
                 found += [w for w, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(clean)]
         return found
 
-    def learn(self, pieces: set[str]) -> None:
-        """Adds pieces of text without white space to the known ones."""
-        if len(self.pieces) + len(pieces) > MAX_WORDS:
-            self.pieces.clear()
+    def encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        """Token ids of distinct pieces of text without white space."""
         if len(self.neighbours) > MAX_WORDS:
             self.neighbours.clear()
-        gc.disable()  # the many new tuples hold no cycles, and looking for some takes a third of the time
         parts = {piece: self.words(piece) for piece in pieces}
         encoded = self.encode_words(set(itertools.chain.from_iterable(parts.values())).difference(self.special))
-        encoded |= {w: (i,) for w, i in self.special.items()}
-        for piece, words in parts.items():
-            self.pieces[piece] = encoded[words[0]] if len(words) == 1 else tuple(
-                itertools.chain.from_iterable(map(encoded.__getitem__, words)))
-        gc.enable()
+        encoded |= {w: self.codes[w] for w in self.special}
+        return {piece: encoded[words[0]] if len(words) == 1 else b"".join(map(encoded.__getitem__, words))
+                for piece, words in parts.items()}
+
+    def look_up(self, pieces: list[str]) -> list[bytes]:
+        """Token ids of each piece, known or new."""
+        recent, older = self.recent, self.older
+        gc.disable()  # the many new objects hold no cycles, and looking for some takes a third of the time
+        try:
+            missing = [p for p in pieces if p not in recent]
+            recent |= {p: older[p] for p in missing if p in older}
+            recent |= self.encode_pieces([p for p in missing if p not in older])
+        finally:
+            gc.enable()
+        if len(recent) > MAX_WORDS:
+            self.older, self.recent = recent, {}
+        return [recent[p] for p in pieces]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Token ids of each text.  Only distinct pieces between white space are looked up."""
         split = pc.ascii_split_whitespace(texts.fill_null(""))
         coded = split.flatten().dictionary_encode()
-        pieces = coded.dictionary.to_pylist()
-        if new := set(pieces).difference(self.pieces):
-            self.learn(new)
-            self.learn(set(pieces).difference(self.pieces))
-        known = [self.pieces[p] for p in pieces]
-        size = np.fromiter(map(len, known), np.int64, len(known))
-        flat = np.fromiter(itertools.chain.from_iterable(known), np.int32, size.sum())
+        known = self.look_up(coded.dictionary.to_pylist())
+        size = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        flat = np.frombuffer(b"".join(known), "<i4")
         row = coded.indices.to_numpy()
         length = size[row]
         end = np.cumsum(length)

@@ -40,6 +40,17 @@ def test_small_word_store_gives_the_same_ids(path, monkeypatch):
     assert [len(p) for p in bpe.by_size(pa.array(TEXTS), 40)] != [len(TEXTS)]
 
 
+def test_words_in_use_stay_when_the_store_is_full(path, monkeypatch):
+    import pyarrow as pa
+
+    monkeypatch.setattr(bpe, "MAX_WORDS", 4)
+    encoder = bpe.TrieEncoder(path)
+    encoder.encode(pa.array(["one two three"]))
+    for text in ("one four five six seven", "two eight nine one ten", "one two three four five six seven eight"):
+        library = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(pa.array([text])).to_pylist() == [library]
+
+
 def test_digests(spark, path):
     from rankfold.llm.jobs import digest_tokens
 
