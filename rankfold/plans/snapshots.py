@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankfold.operators.partitioning import spread_by
-from rankfold.sources.payloads import check_payloads, path_label, path_region, restaurants_of
+from rankfold.sources.payloads import admit_repeated_keys, check_payloads, path_label, path_region, restaurants_of
 
 
 def snapshot_manifest(payloads: DataFrame) -> DataFrame:
@@ -17,6 +17,7 @@ def snapshot_manifest(payloads: DataFrame) -> DataFrame:
     ``listed`` describes the body whatever the status or path: the array size when
     the body is a JSON object holding a ``restaurants`` array, else NULL.
     """
+    admit_repeated_keys(payloads.sparkSession)
     return spread_by(payloads, "payload_id").select(
         "payload_id",
         path_label(F.col("file_path")).alias("snapshot_label"),

@@ -17,7 +17,7 @@ VARIANT type, and each shop is reduced to a compact struct before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankfold.functions.text import is_decimal_text
@@ -53,6 +53,11 @@ def _one_value(body: Column) -> Column:
     return F.when(ends, F.try_variant_get(inside, "$[0]", "variant"))
 
 
+def admit_repeated_keys(spark: SparkSession) -> None:
+    """Sets the session to read JSON objects that repeat a key, which are well-formed."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def restaurants_of(body: Column) -> Column:
     """The ``restaurants`` array of a body that is one well-formed JSON object holding
     an array there; NULL for anything else."""
@@ -69,6 +74,7 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
     and a path fetched very often would be parsed by a single task.  The per-path
     choice of the current payload is a partial aggregate and needs no clustering.)
     """
+    admit_repeated_keys(payloads.sparkSession)
     payloads = spread_by(payloads, "payload_id")
     path = F.col("file_path")
     label = path_label(path)
@@ -153,8 +159,12 @@ def current_snapshots(payloads: DataFrame) -> DataFrame:
 
 
 def known_region_snapshots(payloads: DataFrame, districts: DataFrame) -> DataFrame:
-    """current_snapshots whose region is exactly one of the districts."""
-    return current_snapshots(payloads).join(districts.select("region"), "region", "left_semi")
+    """current_snapshots whose region is exactly one of the districts.
+
+    The region is part of the path, so bodies of other regions are never parsed.
+    """
+    known = districts.select(F.col("region").alias("known_region"))
+    return current_snapshots(payloads.join(known, path_region(F.col("file_path")) == F.col("known_region"), "left_semi"))
 
 
 def shop_id_from_text(text: Column) -> Column:

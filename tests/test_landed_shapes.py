@@ -8,7 +8,7 @@ import pytest
 from rankfold.functions.text import csv_fields
 from rankfold.jobs import ratings, streams
 from rankfold.operators.merge import PartitionedLatestTable
-from rankfold.sources import payloads
+from rankfold.sources import feed, payloads
 
 
 def as_folders(spark, root, to, *tables):
@@ -55,6 +55,30 @@ def test_body_must_be_one_json_value(spark, body, ok):
     assert found == ok
 
 
+def test_repeated_keys_are_well_formed(spark):
+    rows = [(1, "250101-10/rank-a.json", 200, '{"x":1,"x":2,"restaurants":[{"id":1,"id":1}]}')]
+    landed = spark.createDataFrame(rows, "payload_id long, file_path string, http_status int, body string")
+    assert payloads.validate_payloads(landed).first().accepted
+
+
+def test_bodies_of_unknown_regions_are_not_parsed(spark):
+    rows = [(n, f"250101-10/rank-{r}.json", 200, '{"restaurants":[]}', None) for n, r in enumerate("abb")]
+    landed = spark.createDataFrame(rows, "payload_id long, file_path string, http_status int, body string, landed_at timestamp")
+    districts = spark.createDataFrame([("b",), ("c",)], "region string")
+    found = payloads.known_region_snapshots(landed, districts)
+    assert [r.region for r in found.collect()] == ["b"]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("parseJson") < plan.index("Join LeftSemi")
+
+
+@pytest.mark.parametrize("body, ok", [
+    ("<F><row/></F>", True), ('<?xml version="1.0"?>\n<F a="1"><row/></F>\n<!-- end -->\n', True), ("<F><FG/></F>", True),
+    ("<F><row/></F>junk", False), ("<F></F><F></F>", False), ("<F></F><G/>", False), (f"<F>{'<row></row>' * 100_000}</F>", True)])
+def test_nothing_follows_the_root_element(spark, body, ok):
+    landed = spark.createDataFrame([(1, "feed/F/250101.xml", 200, body)], "doc_id long, file_path string, http_status int, body string")
+    assert feed.parse_docs(landed).first().usable == ok
+
+
 def test_shop_fields_keep_their_json_types(spark):
     body = '{"restaurants":[{"id":7,"name":7,"address":{}},{"id":"-5","name":"n"},{"id":"08","address":"a"},{"id":1.5}]}'
     shops = payloads._compact_shops(payloads.restaurants_of(F.col("b")))
