@@ -36,15 +36,14 @@ def corpus():
     return texts + [texts[1] + texts[2][:250] + texts[2][:260]]
 
 
-@pytest.mark.parametrize("at_once", [1 << 16, 300])
-def test_matches_marking_every_window(spark, monkeypatch, at_once):
-    monkeypatch.setattr(repeats, "AT_ONCE", at_once)
-    repeats._powers.cache_clear()
+@pytest.mark.parametrize("most", [2000, 3, 1])
+def test_matches_marking_every_window(spark, monkeypatch, most):
+    """With few texts per shard, common anchors are dealt among several."""
+    monkeypatch.setattr(repeats, "MOST", most)
     texts = corpus()
     docs = spark.createDataFrame([(i, t, "other") for i, t in enumerate(texts)], "doc_id long, text string, k1 string")
     rows = repeats.remove_repeats(docs.repartition(3)).orderBy("doc_id").select("repeats.*").collect()
     assert [(r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows] == slow(texts, 200)
-    repeats._powers.cache_clear()
 
 
 def test_shards_of_one_group_each(spark, monkeypatch):
