@@ -3,6 +3,7 @@
 Each job streams the landed table's files (``<root>/<table>.parquet``) with its
 checkpoint and sinks in a fresh run folder, and returns the sink's final table.
 Running the same stream again with the same checkpoint resumes where it stopped.
+``files`` is the most files that one micro-batch reads; unset, it reads all that have landed.
 """
 
 from __future__ import annotations
@@ -32,35 +33,36 @@ def _landed(spark: SparkSession, root: str, table: str) -> tuple[str, str]:
     return (path, "*.parquet") if is_folder(spark, path) else (root, f"{table}.parquet")
 
 
-def ratings_stream_item_means(spark: SparkSession, root: str) -> DataFrame:
+def ratings_stream_item_means(spark: SparkSession, root: str, files: int | None = None) -> DataFrame:
     out, ckpt = _paths(spark, "ratings_stream_item_means")
-    return rating_stream.running_item_means(spark, *_landed(spark, root, "ratings"), out, ckpt)
+    return rating_stream.running_item_means(spark, *_landed(spark, root, "ratings"), out, ckpt, max_files_per_trigger=files)
 
 
-def ratings_stream_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+def ratings_stream_daily_counts(spark: SparkSession, root: str, files: int | None = None) -> DataFrame:
     out, ckpt = _paths(spark, "ratings_stream_daily_counts")
-    return rating_stream.running_daily_counts(spark, *_landed(spark, root, "ratings"), out, ckpt)
+    return rating_stream.running_daily_counts(spark, *_landed(spark, root, "ratings"), out, ckpt, max_files_per_trigger=files)
 
 
-def ratings_stream_late_drop(spark: SparkSession, root: str, lateness: str = "2 days") -> DataFrame:
+def ratings_stream_late_drop(spark: SparkSession, root: str, lateness: str = "2 days", files: int | None = None) -> DataFrame:
     out, ckpt = _paths(spark, "ratings_stream_late_drop")
-    return rating_stream.finalized_daily_counts(spark, *_landed(spark, root, "ratings"), out, ckpt, lateness=lateness)
+    return rating_stream.finalized_daily_counts(spark, *_landed(spark, root, "ratings"), out, ckpt, lateness=lateness,
+                                                 max_files_per_trigger=files)
 
 
-def snapshot_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+def snapshot_stream_ingest(spark: SparkSession, root: str, files: int | None = None) -> DataFrame:
     out, ckpt = _paths(spark, "snapshot_stream_ingest")
     ingest = snapshot_stream.ingest_snapshots(spark, *_landed(spark, root, "rank_payloads"),
-                                              tables.districts(spark, root), out, ckpt)
+                                              tables.districts(spark, root), out, ckpt, max_files_per_trigger=files)
     return ingest.listings()
 
 
-def snapshot_stream_shop_stats(spark: SparkSession, root: str) -> DataFrame:
+def snapshot_stream_shop_stats(spark: SparkSession, root: str, files: int | None = None) -> DataFrame:
     out, ckpt = _paths(spark, "snapshot_stream_shop_stats")
     ingest = snapshot_stream.ingest_snapshots(spark, *_landed(spark, root, "rank_payloads"),
-                                              tables.districts(spark, root), out, ckpt)
+                                              tables.districts(spark, root), out, ckpt, max_files_per_trigger=files)
     return ingest.shop_stats().select("region", "shop_id", "appearances", "avg_review", "avg_rank")
 
 
-def feed_stream_rows(spark: SparkSession, root: str) -> DataFrame:
+def feed_stream_rows(spark: SparkSession, root: str, files: int | None = None) -> DataFrame:
     out, ckpt = _paths(spark, "feed_stream_rows")
-    return feed_stream.ingest_feed(spark, *_landed(spark, root, "feed_docs"), out, ckpt).rows()
+    return feed_stream.ingest_feed(spark, *_landed(spark, root, "feed_docs"), out, ckpt, max_files_per_trigger=files).rows()

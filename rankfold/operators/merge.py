@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rankfold.operators.sinks import write_partitions
+from rankfold.session import materialize
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -160,18 +161,24 @@ class PartitionedLatestTable:
     def merge(self, incoming: DataFrame) -> DataFrame:
         """Upserts ``incoming``; returns the rewritten partitions' new contents.
 
-        ``incoming`` is read once for the rewrite and again when the returned frame is
-        used (to know which partitions were touched); callers that use the result
-        cache whatever makes ``incoming`` expensive, such as parsed bodies.
+        ``incoming`` is evaluated once.  A merge into an existing table writes it first and
+        scans only partitions between its smallest and largest partition values.
         """
         cols = [f.name for f in self.schema.fields]
         rows = incoming.select(*cols)
-        touched = rows.select(*self.partition_by).distinct()
-        existing = self.read()
-        rows = existing.join(touched, self.partition_by, "left_semi").select(*cols).unionByName(rows)
+        self.recover()
+        existing = path_exists(self.spark, self.root)
+        if existing:
+            rows = materialize(rows, "incoming")
+            touched = rows.select(*self.partition_by).distinct()
+            ends = rows.agg(*(f(c) for c in self.partition_by for f in (F.min, F.max))).first()
+            within = F.lit(True)
+            for n, c in enumerate(self.partition_by):
+                within &= F.col(c).between(F.lit(ends[2 * n]), F.lit(ends[2 * n + 1]))
+            rows = self.read().where(within).join(touched, self.partition_by, "left_semi").select(*cols).unionByName(rows)
         pending = f"{self.root}.pending/{time.time_ns():020d}"
         latest_per_key(rows, self.keys, self.order).select(*cols).write.parquet(pending)
         self._replace(pending)
         fs, made_here = _file_system(self.spark, pending)
         fs.delete(made_here, True)
-        return self.read().join(touched, self.partition_by, "left_semi")
+        return self.read().where(within).join(touched, self.partition_by, "left_semi") if existing else self.read()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rankfold.operators.sinks import CSV_OPTIONS
+from rankfold.sources.tables import table_path
 
 # ``_metadata.file_path`` is a URI: spaces and some other characters arrive
 # percent-encoded while ``+`` stays literal, so ``+`` is protected before decoding.
@@ -25,9 +26,12 @@ def _decoded_path() -> F.Column:
     return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit(_PLUS)))
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Spreadsheet CSV with a header and a declared schema (quotes doubled inside quotes)."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str, pattern: str = "*") -> DataFrame:
+    """Spreadsheet CSV with a header and a declared schema (quotes doubled inside quotes).
+
+    In a folder only files whose names match ``pattern`` are read.
+    """
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("pathGlobFilter", pattern).csv(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
@@ -103,6 +107,24 @@ def read_xml_rows(spark: SparkSession, path: str, schema: StructType | str) -> D
             .xml(path).withColumn("file_path", _decoded_path()))
 
 
+def load_files(spark: SparkSession, folder: str, root: str) -> None:
+    """Writes the tables that jobs read under ``root``, from the landed files in ``folder``.
+
+    These are ``ratings*.csv``, ``movies*.csv`` and ``districts*.csv``, with their columns in
+    the order of the tables, and ``<yyMMdd-HH>/rank-<region>.json``.  Kinds without a row
+    are left out.  A table that exists already is an error.
+    """
+    found = {
+        "ratings": read_csv_typed(spark, folder, "user_id bigint, movie_id bigint, rating double, rated_epoch bigint", "ratings*.csv"),
+        "movies": read_csv_typed(spark, folder, "movie_id bigint, title string, genres string", "movies*.csv"),
+        "districts": read_csv_typed(spark, folder, "region string, region_code bigint, lat string, lng string", "districts*.csv"),
+        "rank_payloads": read_json_snapshots(spark, folder),
+    }
+    for name, rows in found.items():
+        if not rows.isEmpty():
+            rows.write.parquet(table_path(root, name))
+
+
 def file_manifest(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     """Every file under ``root`` with its path, size and modification time.
 

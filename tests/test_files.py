@@ -2,6 +2,7 @@
 
 import json
 
+from rankfold.jobs import ratings, snapshots
 from rankfold.sources import files
 from rankfold.sources import payloads as src
 
@@ -29,6 +30,24 @@ def test_json_snapshot_folders_flatten_like_the_table(spark, tmp_path):
     assert reasons["240101-10/rank-북 +구.json"] == "shape"
 
 
+def test_jobs_start_from_landed_files(spark, sf001, tmp_path):
+    landed, root = tmp_path / "landed", str(tmp_path / "tables")
+    for table in ("ratings", "movies", "districts"):
+        rows = spark.read.parquet(f"{sf001}/{table}.parquet").toPandas()
+        landed.mkdir(exist_ok=True)
+        rows.to_csv(landed / f"{table}-1.csv", index=False)
+    accepted = src.validate_payloads(spark.read.parquet(f"{sf001}/rank_payloads.parquet")).where("accepted").select("payload_id")
+    payloads = spark.read.parquet(f"{sf001}/rank_payloads.parquet").join(accepted, "payload_id")
+    for r in payloads.orderBy("landed_at", "payload_id").collect():
+        path = landed / "/".join(r.file_path.split("/")[-2:])
+        path.parent.mkdir(exist_ok=True)
+        path.write_text(r.body, encoding="utf-8")
+    files.load_files(spark, str(landed), root)
+    for job in (ratings.worst_movies_sql, snapshots.flatten_snapshots):
+        expected = sorted(map(str, job(spark, sf001).collect()))
+        assert expected and sorted(map(str, job(spark, root).collect())) == expected
+
+
 def test_csv_by_region_reads_bom_index_and_quotes(spark, tmp_path):
     # made-up export file for the test
     text = '\ufeff"","id","name","review_avg","rank"\n"0","7","Say ""Hi"", Bo","4.5","1"\n"1","8"," pad","","2"\n'

@@ -19,7 +19,9 @@ def as_folders(spark, root, to, *tables):
 def test_streams_read_folders_of_part_files(spark, sf001, tmp_path):
     as_folders(spark, sf001, tmp_path, "ratings", "feed_docs")
     for job in (streams.ratings_stream_item_means, streams.feed_stream_rows):
-        assert sorted(map(str, job(spark, str(tmp_path)).collect())) == sorted(map(str, job(spark, sf001).collect()))
+        expected = sorted(map(str, job(spark, sf001).collect()))
+        assert sorted(map(str, job(spark, str(tmp_path)).collect())) == expected
+        assert sorted(map(str, job(spark, str(tmp_path), files=1).collect())) == expected
     with pytest.raises(FileNotFoundError):
         streams.ratings_stream_item_means(spark, str(tmp_path / "none"))
 
@@ -41,6 +43,18 @@ def test_stopped_merge_is_finished_by_the_next_read(spark, tmp_path, monkeypatch
     assert {(r.day, r.k) for r in table.read().collect()} == {("a", 1), ("a", 3), ("b", 2)}
 
 
+def test_merge_reads_and_rewrites_only_what_it_touches(spark, tmp_path):
+    schema = StructType([StructField("day", StringType()), StructField("k", LongType()), StructField("at", LongType())])
+    table = PartitionedLatestTable(spark, str(tmp_path / "t"), schema, ["day", "k"], ["at"], ["day"])
+    table.merge(spark.createDataFrame([(d, 1, 1) for d in "abc"], schema))
+    before = {d: sorted((tmp_path / "t" / f"day={d}").iterdir()) for d in "abc"}
+    touched = table.merge(spark.createDataFrame([("b", 2, 1), ("b", 1, 0)], schema))
+    assert sorted(map(tuple, touched.select("day", "k", "at").collect())) == [("b", 1, 1), ("b", 2, 1)]
+    assert [d for d in "abc" if sorted((tmp_path / "t" / f"day={d}").iterdir()) != before[d]] == ["b"]
+    plan = touched._jdf.queryExecution().executedPlan().toString()
+    assert "day#" in plan.split("PartitionFilters: [")[1].split("]")[0] and ">= b" in plan
+
+
 def test_long_quoted_fields(spark):
     lines = [f'1,"{"x" * 1_000_000}",z', f'1,"{chr(34) * 400_000}",z']
     rows = spark.createDataFrame([(s,) for s in lines], "line string").select(F.transform(csv_fields("line"), F.length)).collect()
