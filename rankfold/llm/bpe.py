@@ -232,16 +232,30 @@ def shared_file(spark: SparkSession, path: str) -> str:
     return os.path.basename(path)
 
 
+def encode_all(known: TrieEncoder, texts: pa.Array) -> pa.ListArray:
+    return pa.concat_arrays([known.encode(part) for part in by_size(texts)] or [pa.array([], pa.list_(pa.int32()))])
+
+
 def encode(text: Column, file: str) -> Column:
     """Token ids (``array<int>``) of whole texts, without special tokens around them."""
 
-    def ids(texts: pa.Array) -> pa.Array:
-        known = encoder(SparkFiles.get(file))
-        return pa.concat_arrays([known.encode(part) for part in by_size(texts)] or [pa.array([], pa.list_(pa.int32()))])
-
-    return F.arrow_udf(ids, "array<int>")(text)
+    return F.arrow_udf(lambda texts: encode_all(encoder(SparkFiles.get(file)), texts), "array<int>")(text)
 
 
 def decode(ids: Column, file: str) -> Column:
     """The text of token ids: their vocabulary entries joined by spaces, special tokens included."""
     return F.arrow_udf(lambda rows: encoder(SparkFiles.get(file)).decode(rows), "string")(ids)
+
+
+def round_trip(text: Column, file: str) -> Column:
+    """A struct of the ``ids`` of whole texts and what they are ``decoded`` to.
+
+    Does what ``encode`` and ``decode`` do, with one Python worker and tokenizer for both.
+    """
+
+    def both(texts: pa.Array) -> pa.Array:
+        known = encoder(SparkFiles.get(file))
+        ids = encode_all(known, texts)
+        return pa.StructArray.from_arrays([ids, known.decode(ids)], names=["ids", "decoded"])
+
+    return F.arrow_udf(both, "ids array<int>, decoded string")(text)

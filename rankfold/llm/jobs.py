@@ -26,8 +26,7 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
 
 def digest_tokens(docs: DataFrame, path: str) -> DataFrame:
     file = bpe.shared_file(docs.sparkSession, path)
-    encoded = docs.select("doc_id", bpe.encode(F.col("text"), file).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", bpe.decode(F.col("ids"), file).alias("decoded"))
+    decoded = docs.select("doc_id", bpe.round_trip(F.col("text"), file).alias("tokens")).select("doc_id", "tokens.*")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))

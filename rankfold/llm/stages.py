@@ -47,5 +47,4 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """``doc_id, ids, decoded``: token ids of every document, and the text they stand for."""
     file = bpe.shared_file(spark, tokenizer_path())
-    encoded = docs.select("doc_id", bpe.encode(F.col("text"), file).alias("ids"))
-    return encoded.select("doc_id", "ids", bpe.decode(F.col("ids"), file).alias("decoded"))
+    return docs.select("doc_id", bpe.round_trip(F.col("text"), file).alias("tokens")).select("doc_id", "tokens.*")

@@ -23,11 +23,13 @@ def test_ids_and_text_match_the_tokenizers_library(spark, path):
     library = Tokenizer.from_file(path)
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "n int, text string")
     file = bpe.shared_file(spark, path)
-    rows = docs.withColumn("ids", bpe.encode(F.col("text"), file)).withColumn("back", bpe.decode(F.col("ids"), file)).orderBy("n").collect()
+    rows = docs.withColumn("ids", bpe.encode(F.col("text"), file)).withColumn("back", bpe.decode(F.col("ids"), file))
+    rows = rows.withColumn("tokens", bpe.round_trip(F.col("text"), file)).orderBy("n").collect()
     for row in rows:
         ids = library.encode(row.text or "", add_special_tokens=False).ids
         assert row.ids == ids
         assert row.back == library.decode(ids, skip_special_tokens=False)
+        assert row.tokens == (row.ids, row.back)
 
 
 def test_small_word_store_gives_the_same_ids(path, monkeypatch):
