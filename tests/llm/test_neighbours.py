@@ -42,3 +42,26 @@ def test_tiles_count_the_same_links(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert neighbours.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
+
+
+def test_pairs_inside_a_crowded_topic_are_found(spark, monkeypatch):
+    """All vectors lie near one direction, so the first hyperplanes leave them together."""
+    monkeypatch.setattr(neighbours, "TILE", 16)
+    rng = np.random.default_rng(3)
+    topic = np.ones(32) * 1.2
+    firsts = [topic + rng.normal(size=32) for _ in range(700)]
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(firsts + [v + rng.normal(size=32) * 0.2 for v in firsts])]
+    out = neighbours.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    near = np.array([v / np.linalg.norm(v) for _, v in rows])
+    expected = (near @ near.T >= 0.95).sum(1) - 1
+    assert expected.sum() > 1000
+    assert sum(r.n_links for r in out) >= 0.99 * expected.sum()
+
+
+def test_a_crowded_bucket_is_split_so_that_near_pairs_meet(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TILE", 16)
+    rng = np.random.default_rng(4)
+    firsts = 2 + rng.normal(size=(700, 32))
+    rows = [(i, 32, [float(x) for x in v]) for i, v in enumerate(np.concatenate([firsts, firsts + rng.normal(size=(700, 32)) * 0.1]))]
+    edges = neighbours.seeds(spark.createDataFrame(rows, "node long, size int, v array<double>"), 3, 0, least=0.95)
+    assert edges.where("b - a = 700").select("a").distinct().count() > 500
