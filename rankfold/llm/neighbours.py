@@ -11,8 +11,8 @@ A list that ends above the threshold is saturated: there may be more links than
 Such lists are enlarged to the whole component of their vector, in tiles of bounded size,
 so links are counted exactly within components and never written out as pairs.
 
-An audit compares a bounded number of vectors with all others.  While it finds too few of
-their true links, new hyperplanes and further rounds are added.
+An audit compares sampled vectors with all others.  While too few of their true links are
+found, new hyperplanes and further rounds are added; if that doesn't help, it is an error.
 
 Defined results: vectors that are null, zero, or hold null or non-finite numbers link with
 nothing.  Vectors of different lengths never link.  Identical vectors are compared once and
@@ -34,8 +34,8 @@ from rankfold.session import materialize
 
 #: Neighbours in a list; vectors compared at once; hyperplanes that split a bucket at most.
 LIST, TILE, DEPTH = 10, 512, 48
-#: Audited vectors.
-AUDITED = 256
+#: Vectors audited at first and at most, and how many of them should have links.
+AUDITED, MOST_AUDITED, ENOUGH = 256, 4096, 100
 #: Share of pairs at the threshold that may miss each other in all hyperplane tables.
 MISSED = 0.002
 EDGES = "a long, b long, near double, tie boolean"
@@ -228,23 +228,43 @@ def count_links(members: DataFrame, least: float) -> DataFrame:
     return counted.groupBy("node").agg(F.sum("links").alias("links"), F.sum("different").alias("different"))
 
 
-def audit(vectors: DataFrame, counted: DataFrame, least: float) -> float:
-    """The share of true links found, over the ``AUDITED`` vectors with the smallest hashes."""
-    asked = vectors.orderBy(F.xxhash64("node"), "node").limit(AUDITED).select("node", "size", "v").toArrow()
-    by_size = {int(s): asked.filter(pa.array(asked["size"].to_numpy() == s)) for s in np.unique(asked["size"].to_numpy())}
+def audit(vectors: DataFrame, counted: DataFrame, least: float) -> float | None:
+    """The mean share of its true links to different vectors that a vector with links has found.
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for size, queries in by_size.items():
-                part = pa.Table.from_batches([batch]).filter(pa.array(batch["size"].to_numpy() == size))
-                if part.num_rows:
-                    near = units(queries) @ units(part).T >= least
-                    yield pa.RecordBatch.from_arrays([queries["node"].combine_chunks(), pa.array(near @ part["copies"].to_numpy())], names=["node", "links"])
+    Vectors are sampled by hash, more of them while too few have links.  If links are so
+    rare that ``MOST_AUDITED`` vectors are not enough, the result is null.
+    """
+    total, asked = vectors.count(), AUDITED
+    while True:
+        queries = vectors.orderBy(F.xxhash64("node"), "node").limit(asked).select("node", "size", "v").toArrow()
+        wanted = {size: part for batch in queries.combine_chunks().to_batches() for size, part in by_size(batch)}
 
-    true = vectors.select("node", "size", "v", "copies").mapInArrow(compare, "node long, links long").groupBy("node").agg(F.sum("links").alias("true"))
-    row = true.join(vectors.select("node", "copies"), "node").join(counted, "node", "left").agg(
-        F.sum(F.coalesce("links", "copies") - 1).alias("found"), F.sum(F.col("true") - 1).alias("true")).first()
-    return row["found"] / row["true"] if row["true"] else 1.0
+        def compare(batches: Iterator[pa.RecordBatch], wanted: dict[int, pa.Table] = wanted) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for size, part in by_size(batch):
+                    if size in wanted:
+                        rows, ask = units(part), units(wanted[size])
+                        true = np.concatenate([np.count_nonzero(ask[k:k + TILE] @ rows.T >= least, axis=1) for k in range(0, len(ask), TILE)])
+                        yield pa.RecordBatch.from_arrays([wanted[size]["node"].combine_chunks(), pa.array(true)], names=["node", "others"])
+
+        true = vectors.select("size", "v").mapInArrow(compare, "node long, others long").groupBy("node").agg((F.sum("others") - 1).alias("others")).where("others > 0")
+        linked, share = true.join(counted, "node", "left").agg(
+            F.count("*"), F.avg(F.least(F.lit(1.0), (F.coalesce("different", F.lit(1)) - 1) / F.col("others")))).first()
+        if asked >= total:
+            return share if linked else 1.0
+        if linked >= ENOUGH:
+            return share
+        if asked >= MOST_AUDITED:
+            return None
+        asked *= 4
+
+
+def found_again(fresh: DataFrame, members: DataFrame, least: float) -> float:
+    """The share of links in ``fresh``, found by other hyperplanes, that lie within known components."""
+    links = fresh.where((F.col("near") >= least) & ~F.col("tie")).select("a", "b").distinct()
+    ends = links.join(members.toDF("a", "root_a"), "a", "left").join(members.toDF("b", "root_b"), "b", "left")
+    share = ends.groupBy("a").agg(F.avg(F.coalesce(F.col("root_a") == F.col("root_b"), F.lit(False)).cast("int")).alias("share")).agg(F.avg("share")).first()[0]
+    return 1.0 if share is None else share
 
 
 def near_duplicates(embeddings: DataFrame, least: float = 0.95, recall: float = 0.98, attempts: int = 4) -> DataFrame:
@@ -271,8 +291,13 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.95, recall: float =
         members = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
         members = materialize(members, "members")
         counted = materialize(count_links(members.join(vectors, "node").select("root", "node", "v", "copies"), least), "links")
-        if audit(vectors, counted, least) >= recall:
+        share = audit(vectors, counted, least)
+        if share is None:
+            share = found_again(seeds(vectors, bits, attempts + attempt, least), members, least)
+        if share >= recall:
             break
+    else:
+        raise RuntimeError(f"only {share:.3f} of the links were found after {attempts} attempts; {recall} are wanted")
     found = vectors.join(members, "node", "left").join(counted, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = found.groupBy("root").agg(F.min("least").alias("component_id"))
     found = found.join(named, "root").select("v", (F.coalesce("links", "copies") - 1).alias("n_links"), "component_id")

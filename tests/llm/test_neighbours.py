@@ -65,3 +65,15 @@ def test_a_crowded_bucket_is_split_so_that_near_pairs_meet(spark, monkeypatch):
     rows = [(i, 32, [float(x) for x in v]) for i, v in enumerate(np.concatenate([firsts, firsts + rng.normal(size=(700, 32)) * 0.1]))]
     edges = neighbours.seeds(spark.createDataFrame(rows, "node long, size int, v array<double>"), 3, 0, least=0.95)
     assert edges.where("b - a = 700").select("a").distinct().count() > 500
+
+
+def test_copies_do_not_hide_lost_links(spark):
+    """One vector has thousands of copies; the only link between different vectors was lost."""
+    vectors = spark.createDataFrame([(0, 2, [1.0, 0.0], 5000), (1, 2, [0.0, 1.0], 1), (2, 2, [0.01, 1.0], 1)], "node long, size int, v array<double>, copies long")
+    counted = spark.createDataFrame([], "node long, links long, different long")
+    assert neighbours.audit(vectors, counted, 0.95) == 0
+
+
+def test_more_hyperplanes_take_more_tables():
+    for bits in (1, 4, 16, 24):
+        assert (1 - (1 - np.arccos(0.95) / np.pi) ** bits) ** neighbours.tables_for(bits, 0.95) <= 0.002
