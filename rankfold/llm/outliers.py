@@ -28,9 +28,16 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 WINDOW = 5
 LEAST = 50
 STEPS = 4
-#: Squared distance over the group's median squared distance beyond which a document is rejected:
-#: 20 times as far out as a typical document.
-FAR = 400.0
+#: Squared distance beyond which a document is rejected: the 0.999 quantile of the chi-square
+#: distribution with one degree of freedom for each of the four statistics.
+FAR = 18.467
+#: What the variance of the nearest half is multiplied by to give that of all, by the number of
+#: statistics that vary in it (normal distribution).
+CONSISTENT = (1.0, 7.01, 3.26, 2.46, 2.11)
+#: Words from which on a document's mean word length counts as exact.
+SETTLED = 1000.0
+#: Least variance of each statistic.  Shares get that of a rare event's share among 25 words.
+RIDGE = (0.04, 0.01, 0.01, 0.01)
 _ODD = np.random.default_rng(5).integers(1 << 62, size=WINDOW, dtype=np.uint64) | np.uint64(1)
 
 
@@ -83,53 +90,72 @@ def base_failed() -> Column:
 def features() -> list[Column]:
     """Shares and lengths on scales where ordinary documents are roughly symmetric.
 
-    Each share has a floor, as half an event per document would give, so that a group in
-    which nearly all documents have none does not make the first one an outlier.
+    Each share has a floor, so that a group in which nearly all documents have none does
+    not make the first one an outlier.
     """
-    n = F.col("n_words") + 1.0
-    return [F.log(F.col("word_chars") / n + 1), F.sqrt(F.col("n_symbols") / n + 0.01), F.sqrt(F.col("n_dup_lines") / n + 0.01),
-            F.sqrt(F.col("n_repeat_words") / n + 0.01)]
+    n = F.greatest(F.col("n_words"), F.lit(1)).cast("double")
+    return [F.log(F.col("word_chars") / n + 1), *(F.sqrt(F.col(c) / n + 0.01) for c in ("n_symbols", "n_dup_lines", "n_repeat_words"))]
 
 
-def distance(x: Column, centre: Column, inverse: Column, d: int) -> Column:
+def weights() -> list[Column]:
+    """What each statistic's gap is multiplied by: the mean length of few words scatters more than that of many."""
+    n = F.greatest(F.col("n_words"), F.lit(1)).cast("double")
+    return [F.sqrt(n * SETTLED / (n + SETTLED)), *[F.lit(1.0)] * 3]
+
+
+def gaps(x: Column, weight: Column, centre: Column, d: int) -> list[Column]:
+    return [(x[i] - centre[i]) * weight[i] for i in range(d)]
+
+
+def distance(gap: list[Column], inverse: Column) -> Column:
     """Squared Mahalanobis distance; ``inverse`` holds the matrix row by row."""
-    gap = [x[i] - centre[i] for i in range(d)]
+    d = len(gap)
     return sum((gap[i] * gap[j] * inverse[i * d + j] for i in range(d) for j in range(d)), F.lit(0.0))
 
 
-def inverse(columns: int, ridge: list[float]) -> Column:
-    """Inverts each group's covariance.  ``ridge`` is the least variance a statistic is given."""
+def inverse(columns: int) -> Column:
+    """Inverts each group's covariance, estimated from that of its nearest half."""
 
     def invert(covariance: pd.Series) -> pd.Series:
         out = []
         for flat in covariance:
-            matrix = np.nan_to_num(np.array(flat, float)).reshape(columns, columns) + np.diag(ridge)
-            out.append(np.linalg.inv(matrix).ravel().tolist())
+            matrix = np.nan_to_num(np.array(flat, float)).reshape(columns, columns)
+            varying = np.count_nonzero(np.diag(matrix) > 1e-9)
+            out.append(np.linalg.inv(matrix * CONSISTENT[varying] + np.diag(RIDGE)).ravel().tolist())
         return pd.Series(out, dtype=object)
 
     return F.pandas_udf(invert, "array<double>")(F.array(*(F.col(f"c{min(i, j)}{max(i, j)}") for i in range(columns) for j in range(columns))))
 
 
 def fit(measured: DataFrame) -> DataFrame:
-    """Robust centre, inverse scatter and median distance of each language and source of ``measured``."""
-    d = len(features())
-    ridge = [0.0004] * d
-    key = ["lang", "source"]
-    judged = measured.where(~base_failed()).select(*key, F.array(*features()).alias("x"))
+    """Robust centre and inverse scatter for each language and source of ``measured``."""
+    d = len(RIDGE)
+    key = ["level", "lang", "source"]
+    named = [F.col(k).alias(f"group_{k}") for k in key]
+    same = F.col("level").eqNullSafe(F.col("group_level")) & same_group()
+    judged = measured.where(~base_failed()).select(
+        F.explode(F.array(F.lit(0))).alias("level"), "lang", "source", F.array(*features()).alias("x"), F.array(*weights()).alias("w"))
+    judged = judged.withColumn("lang", F.when(F.col("level") < 2, F.col("lang"))).withColumn("source", F.when(F.col("level") < 1, F.col("source")))
     groups = judged.groupBy(*key).agg(
         F.count("*").alias("n"), F.array(*(F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(d))).alias("centre"))
-    flat = [1 / r if i == j else 0.0 for i, r in enumerate(ridge) for j in range(d)]
-    groups = groups.where(F.col("n") >= LEAST).select(
-        *(F.col(k).alias(f"group_{k}") for k in key), "centre", F.array(*map(F.lit, flat)).alias("inverse"))
-    for step in range(STEPS + 1):
-        near = judged.join(groups, same_group()).select(*key, "x", distance(F.col("x"), F.col("centre"), F.col("inverse"), d).alias("far"))
-        half = near.groupBy(*(F.col(k).alias(f"group_{k}") for k in key)).agg(F.percentile_approx("far", 0.5, 1000).alias("median"))
-        if step == STEPS:
-            return materialize(groups.join(half.toDF(*key, "median"), same_group()).drop(*key), "scatter")
-        moments = near.join(half, same_group()).where("far <= median").groupBy(*key).agg(
-            F.array(*(F.avg(F.col("x")[i]) for i in range(d))).alias("centre"),
-            *(F.covar_pop(F.col("x")[i], F.col("x")[j]).alias(f"c{i}{j}") for i in range(d) for j in range(i, d)))
-        groups = materialize(moments.select(*(F.col(k).alias(f"group_{k}") for k in key), "centre", inverse(d, ridge).alias("inverse")), "scatter")
+    flat = [1 / r if i == j else 0.0 for i, r in enumerate(RIDGE) for j in range(d)]
+    groups = materialize(groups.where((F.col("n") >= LEAST) | (F.col("level") == 2)).select(*named, "centre", F.array(*map(F.lit, flat)).alias("inverse")), "scatter")
+    for _ in range(STEPS):
+        gap = gaps(F.col("x"), F.col("w"), F.col("centre"), d)
+        near = judged.join(groups, same).select(*key, "w", "centre", F.array(*gap).alias("gap"), distance(gap, F.col("inverse")).alias("far"))
+        half = near.groupBy(*named).agg(F.percentile_approx("far", 0.5, 1000).alias("median"))
+        g, w = F.col("gap"), F.col("w")
+        moments = near.join(half, same).where("far <= median").groupBy(*key).agg(
+            F.array(*(F.first("centre")[i] + F.sum(g[i] * w[i]) / F.sum(w[i] * w[i]) for i in range(d))).alias("centre"),
+            *(F.covar_pop(g[i], g[j]).alias(f"c{i}{j}") for i in range(d) for j in range(i, d)))
+        groups = materialize(moments.select(*named, "centre", inverse(d).alias("inverse")), "scatter")
+    found = measured.select("lang", "source").distinct()
+    for level in range(3):
+        on = F.lit(True) if level == 2 else F.col("lang").eqNullSafe(F.col("group_lang")) if level else same_group()
+        own = groups.where(F.col("group_level") == level).select("group_lang", "group_source", F.struct("centre", "inverse").alias(f"level{level}"))
+        found = found.join(F.broadcast(own), on, "left").drop("group_lang", "group_source")
+    return materialize(found.select(F.col("lang").alias("group_lang"), F.col("source").alias("group_source"),
+                                    F.coalesce("level0", "level1", "level2").alias("scatter")).select("group_lang", "group_source", "scatter.*"), "scatter")
 
 
 def same_group() -> Column:
@@ -139,10 +165,9 @@ def same_group() -> Column:
 def judge(measured: DataFrame, groups: DataFrame) -> DataFrame:
     """``measured`` with ``base_failed``, ``outlying`` and ``kept``.
 
-    ``outlying`` is the squared distance from the group's robust centre over the group's
-    median distance, and null where the group has no estimate.
+    ``outlying`` is the squared distance from the robust centre, and null if no document
+    passes the base rules.
     """
-    x = features()
-    far = distance(F.array(*x), F.col("centre"), F.col("inverse"), len(x)) / F.greatest("median", F.lit(1.0))
+    far = distance(gaps(F.array(*features()), F.array(*weights()), F.col("centre"), len(RIDGE)), F.col("inverse"))
     judged = measured.join(groups, same_group(), "left").select(*measured.columns, base_failed().alias("base_failed"), far.alias("outlying"))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.coalesce("outlying", F.lit(0.0)) <= FAR))

@@ -82,6 +82,17 @@ def test_outliers_go_and_ordinary_documents_stay(spark):
     assert kept == {*range(300), 2001}
 
 
+def test_odd_word_lengths_are_outliers_and_short_documents_are_not(spark):
+    """Made-up junk: words twice as long as usual, or a symbol behind every other word."""
+    rnd = random.Random(6)
+    rows = [(i, words(rnd, 12 if i % 2 else 400), "en", "a") for i in range(400)]
+    rows += [(1000 + i, " ".join(w + w for w in words(rnd, 100).split()), "en", "a") for i in range(9)]
+    rows += [(2000 + i, " ".join(w + "#" * (k % 2) for k, w in enumerate(words(rnd, 100).split())), "en", "a") for i in range(9)]
+    measured = outliers.measured(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), "doc_id")
+    kept = {r.doc_id for r in outliers.judge(measured, outliers.fit(measured)).where("kept").collect()}
+    assert max(kept) < 400 and len(kept) >= 398
+
+
 def test_toxicity_on_held_out_rows(spark):
     """Made-up insults, so that the labels have something to show."""
     rnd = random.Random(4)
