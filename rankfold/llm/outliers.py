@@ -8,8 +8,9 @@ the nearest half, estimate again.  Each step is one grouped aggregate over all r
 group of any size is spread over all tasks.
 
 Defined results: a null or empty text has no words and fails the base rules.  Null
-languages and sources form groups of their own.  A group with fewer than ``LEAST``
-documents has no estimate and its documents are judged by the base rules alone.
+languages and sources form groups of their own.  Where a group has fewer than ``LEAST``
+documents to estimate from, its documents are judged by all of their language, and where
+these are too few as well, by all documents.
 """
 
 from __future__ import annotations
@@ -128,13 +129,16 @@ def inverse(columns: int) -> Column:
 
 
 def fit(measured: DataFrame) -> DataFrame:
-    """Robust centre and inverse scatter for each language and source of ``measured``."""
+    """Robust centre and inverse scatter for each language and source of ``measured``.
+
+    Estimates are made for language and source (level 0), language (1) and all documents (2).
+    """
     d = len(RIDGE)
     key = ["level", "lang", "source"]
     named = [F.col(k).alias(f"group_{k}") for k in key]
     same = F.col("level").eqNullSafe(F.col("group_level")) & same_group()
     judged = measured.where(~base_failed()).select(
-        F.explode(F.array(F.lit(0))).alias("level"), "lang", "source", F.array(*features()).alias("x"), F.array(*weights()).alias("w"))
+        F.explode(F.array(*map(F.lit, range(3)))).alias("level"), "lang", "source", F.array(*features()).alias("x"), F.array(*weights()).alias("w"))
     judged = judged.withColumn("lang", F.when(F.col("level") < 2, F.col("lang"))).withColumn("source", F.when(F.col("level") < 1, F.col("source")))
     groups = judged.groupBy(*key).agg(
         F.count("*").alias("n"), F.array(*(F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(d))).alias("centre"))
