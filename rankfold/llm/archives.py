@@ -1,14 +1,16 @@
 """Web archives (WARC) and their fixity audit by Merkle trees.
 
 ``write_records`` turns pages into WARC response records with their offsets in the
-archive file they belong to.  ``digest_tree`` hashes the records of each archive in offset
-order, then ranges of ``FAN`` hashes into nodes, up to one root.  ``audit`` compares the
-roots of two replicas and follows only branches whose hashes differ, so an audit of sound
-replicas reads one row per archive and a damaged record costs one path.
+archive file they belong to.  ``digest_tree`` hashes the records of each archive, places
+them by page id, and hashes ranges of ``FAN`` places into nodes, up to one root.  ``audit``
+compares the roots of two replicas and follows only branches whose hashes differ, so an
+audit of sound replicas reads one row per archive and a damaged record costs one path.
+A place doesn't depend on other records, so a lost, added or shortened record leaves the
+paths of those behind it alone, though their offsets move.
 
 Defined results: null urls and bodies are written as empty; a record present in one
-replica only is reported with a null digest for the other; equal replicas and empty
-tables give no rows.
+replica only is reported with a null digest for the other, and so are both versions of a
+damaged record without page id; equal replicas and empty tables give no rows.
 """
 
 from __future__ import annotations
@@ -53,35 +55,45 @@ def read_records(records: DataFrame) -> DataFrame:
 
 
 def digest_tree(records: DataFrame, levels: int = 4) -> DataFrame:
-    """``archive, level, place, low, high, digest``: hashes of records at level 0, of offset ranges above.
+    """``archive, level, place, page_id, offset, digest``: hashes of records at level 0, of ranges of places above.
 
     The last level has one node for each archive.
     """
-    order = Window.partitionBy("archive").orderBy("offset")
-    leaves = records.select("archive", "offset", F.sha2("record", 256).alias("digest"))
-    level = leaves.select("archive", F.lit(0).alias("level"), (F.row_number().over(order) - 1).cast("long").alias("place"),
-                          F.col("offset").alias("low"), F.col("offset").alias("high"), "digest")
-    nodes = [materialize(level, "records")]
+    leaves = records.select("archive", "page_id", "offset", F.sha2("record", 256).alias("digest"))
+    place = F.coalesce(F.pmod("page_id", F.lit(PAGES)), F.pmod(F.xxhash64("digest"), F.lit(PAGES))).cast("long")
+    nodes = [materialize(leaves.select("archive", F.lit(0).alias("level"), place.alias("place"), "page_id", "offset", "digest"), "records")]
+    below = nodes[0].groupBy("archive", "place", "digest").agg(F.count("*").alias("copies"))
     for n in range(1, levels + 1):
         up = F.floor(F.col("place") / FAN) if n < levels else F.lit(0).cast("long")
-        children = F.array_sort(F.collect_list(F.struct("place", "low", "digest")))
-        nodes.append(materialize(nodes[-1].groupBy("archive", up.alias("place")).agg(
-            F.min("low").alias("low"), F.max("high").alias("high"),
-            F.sha2(F.concat_ws("\n", F.transform(children, lambda c: F.concat_ws(" ", c["low"].cast("string"), c["digest"]))), 256).alias("digest"))
-            .select("archive", F.lit(n).alias("level"), "place", "low", "high", "digest"), "nodes"))
+        children = F.array_sort(F.collect_list(F.concat_ws(" ", F.col("place").cast("string"), "digest", F.col("copies").cast("string"))))
+        below = materialize(below.groupBy("archive", up.alias("place")).agg(F.sha2(F.concat_ws("\n", children), 256).alias("digest"))
+                            .withColumn("copies", F.lit(1)), "nodes")
+        nodes.append(below.select("archive", F.lit(n).alias("level"), "place", F.lit(None).cast("long").alias("page_id"), F.lit(None).cast("long").alias("offset"), "digest"))
     return reduce(DataFrame.unionByName, nodes)
 
 
 def audit(first: DataFrame, second: DataFrame, levels: int = 4) -> DataFrame:
-    """``archive, offset, first_digest, second_digest`` of records that differ between two trees."""
+    """``archive, page_id, offset, first_digest, second_digest`` of records that differ between two trees.
+
+    The offset is that in the first replica, or in the second for a record that only it has.
+    """
     suspects = None
     for level in range(levels, -1, -1):
-        a, b = (tree.where(F.col("level") == level).select("archive", "place", F.col("low").alias(f"{name}_low"), F.col("digest").alias(f"{name}_digest"))
-                for name, tree in (("first", first), ("second", second)))
+        a, b = (tree.where(F.col("level") == level).drop("level") for tree in (first, second))
         if suspects is not None:
             up = F.floor(F.col("place") / FAN) if level < levels - 1 else F.lit(0).cast("long")
             a, b = (side.withColumn("up", up).join(suspects, ["archive", "up"], "left_semi").drop("up") for side in (a, b))
-        differ = a.join(b, ["archive", "place"], "full").where(~F.col("first_digest").eqNullSafe(F.col("second_digest")) | ~F.col("first_low").eqNullSafe(F.col("second_low")))
-        differ = materialize(differ, "differences")
-        suspects = differ.select("archive", F.col("place").alias("up"))
-    return differ.select("archive", F.coalesce("first_low", "second_low").alias("offset"), "first_digest", "second_digest")
+        if level:
+            b = b.select("archive", "place", F.col("digest").alias("other"))
+            differ = a.join(b, ["archive", "place"], "full").where(~F.col("digest").eqNullSafe(F.col("other")))
+            suspects = materialize(differ.select("archive", F.col("place").alias("up")), "differences")
+    both = a.withColumn("side", F.lit(1)).unionByName(b.withColumn("side", F.lit(2)))
+    same = Window.partitionBy("archive", "page_id", "digest", "side").orderBy("offset")
+    met = Window.partitionBy("archive", "page_id", "digest", "copy")
+    alone = both.withColumn("copy", F.row_number().over(same)).withColumn("sides", F.count("*").over(met)).where("sides = 1")
+    version = F.when(F.col("page_id").isNull(), F.concat_ws(" ", "digest", F.col("copy").cast("string"))).otherwise(F.lit(""))
+    turn = Window.partitionBy("archive", "page_id", "version", "side").orderBy("offset")
+    of = lambda side, column: F.max(F.when(F.col("side") == side, F.col(column)))
+    return alone.withColumn("version", version).withColumn("turn", F.row_number().over(turn)).groupBy("archive", "page_id", "version", "turn").agg(
+        F.coalesce(of(1, "offset"), of(2, "offset")).alias("offset"), of(1, "digest").alias("first_digest"), of(2, "digest").alias("second_digest")
+    ).select("archive", "page_id", "offset", "first_digest", "second_digest")

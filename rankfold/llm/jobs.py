@@ -91,13 +91,10 @@ def licence_notices(spark: SparkSession, root: str) -> DataFrame:
 def audit_replicas(pages: DataFrame, replica: DataFrame) -> DataFrame:
     """Archives both copies of ``pages`` and locates the records in which they differ.
 
-    Returns the ids of the pages at those places, from the first copy.
+    Returns the ids of their pages.
     """
-    first, second = (archives.write_records(p) for p in (pages, replica))
-    first = materialize(first, "archive")
-    found = archives.audit(archives.digest_tree(first), archives.digest_tree(second))
-    return found.join(first.select("archive", "offset", "page_id"), ["archive", "offset"], "left").select(
-        "page_id", "archive", "offset", "first_digest", "second_digest")
+    first, second = (archives.digest_tree(archives.write_records(p)) for p in (pages, replica))
+    return archives.audit(first, second).select("page_id", "archive", "offset", "first_digest", "second_digest")
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

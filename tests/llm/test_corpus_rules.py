@@ -93,6 +93,15 @@ def test_odd_word_lengths_are_outliers_and_short_documents_are_not(spark):
     assert max(kept) < 400 and len(kept) >= 398
 
 
+def test_small_groups_are_judged_by_their_language_or_all_documents(spark):
+    """Made-up junk in groups of ten documents, and in the only document of a language."""
+    rnd = random.Random(7)
+    rows = [(i, words(rnd, 80), "en", str(i // 10)) for i in range(200)]
+    rows += [(1000 + i, words(rnd, 80).replace(" ", "### "), lang, "5") for i, lang in enumerate(["en", "xx"])]
+    measured = outliers.measured(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), "doc_id")
+    assert {r.doc_id for r in outliers.judge(measured, outliers.fit(measured)).where("not kept").collect()} == {1000, 1001}
+
+
 def test_toxicity_on_held_out_rows(spark):
     """Made-up insults, so that the labels have something to show."""
     rnd = random.Random(4)
@@ -132,6 +141,16 @@ def test_archive_round_trip_and_audit(spark):
     assert {r.page_id for r in found} == {3, 29}
 
 
+def test_audit_names_only_lost_added_and_shortened_records(spark):
+    """Made-up damage that moves all later records of the archive."""
+    rows = [(i, f"http://h/{i}", f"<p>{i}</p>") for i in range(60)] + [(7, "http://h/7", "<p>7</p>"), (None, None, "x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    damaged = [(i, u, h[:3] if i == 20 else h) for i, u, h in rows if i != 3][:-2] + [(None, None, "x"), (60, "http://h/60", "new")]
+    first, second = (archives.digest_tree(archives.write_records(p)) for p in (pages, spark.createDataFrame(damaged, pages.schema)))
+    found = {(r.page_id, r.first_digest is None, r.second_digest is None) for r in archives.audit(first, second).collect()}
+    assert found == {(3, False, True), (7, False, True), (20, False, False), (60, True, False)}
+
+
 def test_stages_carry_all_columns_and_take_odd_rows(spark, docs):
     for name, stage in [("quality", stages.keep_quality), ("near", stages.drop_near_duplicates), ("repeats", stages.cut_repeats), ("mix", stages.mix_sources)]:
         out = stage(spark, docs, "")
