@@ -128,6 +128,20 @@ def test_licence_notices(spark):
     assert out == {1: ("Apache-2.0", ["-License +Licence"]), 2: ("MIT", []), 3: (None, None)}
 
 
+def found_licences(text):
+    known = tuple((name, t) for name, texts in licenses.TEMPLATES.items() for t in texts)
+    return [(name, text[start + at:].startswith(part)) for start, block in licenses.blocks(text) for at, part, name, *_ in licenses.licences(block, known)]
+
+
+def test_licence_names_and_versions_must_agree():
+    assert found_licences("Released under the BSD License.") == []
+    for version in "23":
+        assert found_licences(f"This work is licensed under the GNU General Public License, version {version}.") == [(f"GPL-{version}.0", True)]
+    for name, texts in licenses.TEMPLATES.items():
+        for text in texts:
+            assert found_licences(f"Some words first. {text} And more.") == [(name, True)], text
+
+
 def test_archive_round_trip_and_audit(spark):
     pages = spark.createDataFrame([(i, f"http://h/{i}", f"<p>é {i}</p>\r\n\r\nend") for i in range(40)] + [(40, None, None)], "page_id long, url string, html string")
     records = archives.write_records(pages)
