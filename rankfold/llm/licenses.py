@@ -1,6 +1,7 @@
 """Licence scans by conditional compression.
 
-Stretches of lines around words that speak of a licence are searched for the templates.  Wherever enough of a template's word triples lie in order, that place is
+Stretches of text around words that speak of a licence are searched for the templates, also
+over line ends.  Wherever enough of a template's word triples lie in order, that place is
 compressed with the template as a raw zstandard dictionary.  The more of it the template
 foretells, the fewer bytes remain.  Places with a real drop are confirmed word by word: few
 words may differ, and none that names the licence, its variant or its version.  The
@@ -169,19 +170,20 @@ def licences(block: str, templates: Templates) -> list[tuple[int, str, str, floa
 
 
 def blocks(text: str, width: int = 40) -> Iterator[tuple[int, str]]:
-    """Start and text of each candidate: the words of a line around its signs, ``width`` to either side."""
-    last = -1
-    for sign in SIGNS.finditer(text):
-        if sign.start() < last:
-            continue
-        line = text.rfind("\n", 0, sign.start()) + 1
-        stop = text.find("\n", sign.end())
-        stop = len(text) if stop < 0 else stop
-        before = list(re.finditer(r"\S+", text[max(line, sign.start() - 20 * width):sign.start()]))[-width:]
-        after = list(re.finditer(r"\S+", text[sign.start():min(stop, sign.start() + 20 * width)]))[:width]
-        start = max(line, sign.start() - 20 * width) + before[0].start() if before else sign.start()
-        last = sign.start() + after[-1].end()
-        yield start, text[start:last]
+    """Start and text of each candidate: the words around signs, ``width`` to either side; those that overlap are one."""
+    signs = [m.start() for m in SIGNS.finditer(text)]
+    if not signs:
+        return
+    words = [m.span() for m in re.finditer(r"\S+", text)]
+    at, low, high = 0, None, 0
+    for sign in signs:
+        while words[at][1] <= sign:
+            at += 1
+        if low is not None and at - width > high:
+            yield words[low][0], text[words[low][0]:words[high][1]]
+            low = None
+        low, high = max(0, at - width) if low is None else low, min(len(words) - 1, at + width)
+    yield words[low][0], text[words[low][0]:words[high][1]]
 
 
 def scan(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLATES) -> DataFrame:

@@ -3,6 +3,7 @@
 import collections
 import random
 import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -142,6 +143,12 @@ def test_licence_names_and_versions_must_agree():
             assert found_licences(f"Some words first. {text} And more.") == [(name, True)], text
 
 
+def test_wrapped_and_dual_licences_are_found_in_their_places():
+    wrapped = "\n".join(" * " + line for line in textwrap.wrap(licenses.TEMPLATES["MIT"][2], 60))
+    assert [name for name, _ in found_licences("/*\n * Copyright (c) 2020 A. Person\n *\n" + wrapped)] == ["MIT"]
+    assert found_licences("Released under the MIT License. Licensed under the Apache License, Version 2.0.") == [("MIT", True), ("Apache-2.0", True)]
+
+
 def test_archive_round_trip_and_audit(spark):
     pages = spark.createDataFrame([(i, f"http://h/{i}", f"<p>é {i}</p>\r\n\r\nend") for i in range(40)] + [(40, None, None)], "page_id long, url string, html string")
     records = archives.write_records(pages)
