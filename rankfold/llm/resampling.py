@@ -18,12 +18,14 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankfold.session import materialize
 
 BUCKETS = 10_000
+#: Ranges in which draws are counted at once.
+RANGES = 1000
 SAMPLE = 20_000
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
@@ -69,19 +71,31 @@ def weigh(docs: DataFrame, examples: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.arrow_udf(weights, "double")("text").alias("log_weight"))
 
 
-def resample(weighed: DataFrame, share: float, seed: int = 1) -> DataFrame:
-    """``weighed`` with ``kept``: true for the ``share`` of rows with the largest noisy weights.
+def nth_largest(rows: DataFrame, column: str, n: int) -> tuple[float, int]:
+    """The ``n``-th largest value of ``column``, and how many of the rows that have it are among the ``n``.
 
-    Rows are counted by rounded weight first, so only those that tie with the last one
-    taken are ranked one by one.
+    Rows are counted in ``RANGES`` ranges, then again within the range that holds the value.
     """
+    value = F.col(column)
+    low, high = rows.agg(F.min(value), F.max(value)).first()
+    while low < high:
+        part = F.least(F.floor((value - low) / (high - low) * RANGES), F.lit(RANGES - 1))
+        counts = rows.where(value.between(low, high)).groupBy(part.alias("part")).agg(F.count("*"), F.min(value), F.max(value)).collect()
+        for _, size, low, high in sorted(counts, reverse=True):
+            if n <= size:
+                break
+            n -= size
+    return low, n
+
+
+def resample(weighed: DataFrame, share: float, seed: int = 1) -> DataFrame:
+    """``weighed`` with ``kept``: true for the ``share`` of rows with the largest noisy weights."""
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
-    noisy = materialize(weighed.withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform))).withColumn("step", F.round("draw", 3)), "draws")
-    steps = noisy.groupBy("step").agg(F.count("*").alias("n"))
-    above = Window.orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
-    room = F.round(F.sum("n").over(Window.partitionBy()) * share) - F.coalesce(F.sum("n").over(above), F.lit(0))
-    steps = steps.select("step", "n", room.alias("room"))
-    last = noisy.join(steps.where("room > 0 and room < n"), "step").withColumn("rank", F.row_number().over(Window.partitionBy("step").orderBy(F.desc("draw"), "doc_id")))
-    full = noisy.join(steps.where("room <= 0 or room >= n"), "step")
-    columns = [*weighed.columns, "draw"]
-    return full.select(*columns, (F.col("room") > 0).alias("kept")).unionByName(last.select(*columns, (F.col("rank") <= F.col("room")).alias("kept")))
+    noisy = materialize(weighed.withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform))).withColumn("row", F.monotonically_increasing_id()), "draws")
+    room = int(noisy.agg(F.round(F.count("*") * F.lit(share))).first()[0])
+    kept = F.lit(False)
+    if room > 0:
+        cut, left = nth_largest(noisy, "draw", room)
+        last, _ = nth_largest(noisy.where(F.col("draw") == cut), "row", left)
+        kept = (F.col("draw") > cut) | (F.col("draw") == cut) & (F.col("row") >= last)
+    return noisy.select(*weighed.columns, "draw", kept.alias("kept"))

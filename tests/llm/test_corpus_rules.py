@@ -123,6 +123,16 @@ def test_resampling_keeps_text_like_the_examples(spark):
     assert sum(r.kept for r in out if r.doc_id and r.doc_id % 3 == 0) <= 2
 
 
+def test_no_task_ranks_all_draws(spark):
+    """Draws spread widely, and many rows that tie at the cut."""
+    rows = [(i, 10.0 * i) for i in range(500)] + [(None, 2500.0)] * 300
+    out = resampling.resample(spark.createDataFrame(rows, "doc_id long, log_weight double"), 0.5)
+    assert "Window" not in out._jdf.queryExecution().toString()
+    taken = sorted(out.collect(), key=lambda r: -r.draw)
+    assert [r.kept for r in taken].count(True) == 400
+    assert min(r.draw for r in taken if r.kept) == max(r.draw for r in taken if not r.kept)
+
+
 def test_licence_notices(spark):
     rows = [(1, "Text before.\nLicensed under the Apache Licence, Version 2.0.\nMore."), (2, "released under the MIT License."), (3, "All rights reserved."), (4, None), (5, "plain words")]
     out = {r.doc_id: (r.licence, r.differences) for r in licenses.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
