@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankfold.llm import archives, bpe, licenses, mixture, neighbours, outliers, repeats, resampling, simhash, toxicity
+from rankfold.llm import alignment, archives, bpe, divergence, licenses, mixture, neighbours, outliers, repeats, resampling, simhash, toxicity
 from rankfold.session import materialize
 
 
@@ -101,3 +101,15 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document is passages of 200 bytes or more found elsewhere, and what is left."""
     found = repeats.remove_repeats(read(spark, root, "documents").select("doc_id", "text"), length=200)
     return found.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", "repeats.kept_sha256")
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a BPE with byte fallback correspond in every document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")]
+    aligned = alignment.alignments(read(spark, root, "documents"), *files)
+    return alignment.measure(aligned, alignment.link_counts(aligned, *files), *files)
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the vocabularies of a language's sources lie apart, and which terms mark each source."""
+    return divergence.audit(read(spark, root, "documents"), least=30, most=50)
