@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankfold.llm import alignment, archives, bpe, divergence, licenses, mixture, neighbours, outliers, repeats, resampling, simhash, toxicity
+from rankfold.llm import alignment, archives, bpe, disclosure, divergence, licenses, mixture, neighbours, outliers, repeats, resampling, simhash, toxicity
 from rankfold.session import materialize
 
 
@@ -103,6 +103,16 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", "repeats.kept_sha256")
 
 
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds personal data, and words that give such data away."""
+    found = disclosure.sanitise(read(spark, root, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+    return found.select("doc_id", *map(count, disclosure.PATTERNS),
+                        F.sha2(written(F.filter("spans", lambda s: s["kind"] != "word")), 256).alias("base_sha256"),
+                        written(F.col("spans")).alias("spans"))
+
+
 def token_alignment(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of a byte-level BPE and of a BPE with byte fallback correspond in every document."""
     files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")]
