@@ -7,31 +7,27 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankfold.operators.sinks import read_csv, write_csv, write_quarantine, write_table
+from rankfold.operators.sinks import read_csv, write_csv, write_quarantine
 from rankfold.plans import ratings as plans
-from rankfold.session import run_dir
+from rankfold.session import materialize, run_dir
 from rankfold.sources import landed_csv as src
 from rankfold.sources import tables
 
 
+def _land(spark: SparkSession, root: str, job: str, prefix: str = "") -> src.Landed:
+    """Types the landed lines of files named ``prefix...`` and writes them, rejects included, in one pass."""
+    lines = tables.csv_lines(spark, root).where(F.col("file_name").startswith(prefix))
+    return src.land(lines, os.path.join(run_dir(spark, job), "landed"))
+
+
 def ratings_csv_load(spark: SparkSession, root: str) -> DataFrame:
     """Writes the typed ratings table and the quarantine; returns the typed rows."""
-    split = src.load_ratings(tables.csv_lines(spark, root))
-    out = run_dir(spark, "ratings_csv_load")
-    write_quarantine(split.rejects, os.path.join(out, "quarantine"))
-    write_table(split.rows, os.path.join(out, "ratings"))
-    return spark.read.parquet(os.path.join(out, "ratings")).select(
-        "file_name", "line_no", "user_id", "movie_id", "rating", "rated_epoch")
+    return _land(spark, root, "ratings_csv_load", src.RATINGS_PREFIX).ratings
 
 
 def movies_csv_load(spark: SparkSession, root: str) -> DataFrame:
-    """Writes the typed movies table and the quarantine; returns the typed rows."""
-    split = src.load_movies(tables.csv_lines(spark, root))
-    out = run_dir(spark, "movies_csv_load")
-    write_quarantine(split.rejects, os.path.join(out, "quarantine"))
-    write_table(split.rows, os.path.join(out, "movies"))
-    return spark.read.parquet(os.path.join(out, "movies")).select(
-        "movie_id", "title", "genres", "file_name", "line_no")
+    """Writes the typed movie lines and the quarantine; returns the line that counts per movie."""
+    return _land(spark, root, "movies_csv_load", src.MOVIES_PREFIX).movies
 
 
 def mixed_lines_split(spark: SparkSession, root: str) -> DataFrame:
@@ -40,23 +36,16 @@ def mixed_lines_split(spark: SparkSession, root: str) -> DataFrame:
 
 def title_ranking_from_lines(spark: SparkSession, root: str, more_than: int = 10) -> DataFrame:
     """The title ranking straight from mixed raw lines; rejected lines are quarantined."""
-    ratings, movies, rejects = src.mixed_records(tables.csv_lines(spark, root))
+    routed = src.classify_lines(tables.csv_lines(spark, root))
+    ratings, movies, rejects = src.mixed_records(materialize(routed, "title_ranking_from_lines"))
     write_quarantine(rejects, os.path.join(run_dir(spark, "title_ranking_from_lines"), "quarantine"))
     return plans.title_ranking(ratings, movies, more_than=more_than)
 
 
-def _typed_inputs(spark: SparkSession, root: str, job: str) -> tuple[DataFrame, DataFrame]:
-    lines = tables.csv_lines(spark, root)
-    ratings, movies = src.load_ratings(lines), src.load_movies(lines)
-    out = run_dir(spark, job)
-    write_quarantine(ratings.rejects.unionByName(movies.rejects), os.path.join(out, "quarantine"))
-    return ratings.rows, movies.rows
-
-
 def genre_stats_from_csv(spark: SparkSession, root: str) -> DataFrame:
     """Genre statistics from the landed files, stored as CSV with a header."""
-    ratings, movies = _typed_inputs(spark, root, "genre_stats_from_csv")
-    stats = plans.genre_stats(ratings, movies)
+    landed = _land(spark, root, "genre_stats_from_csv")
+    stats = plans.genre_stats(landed.ratings, landed.movies)
     out = os.path.join(run_dir(spark, "genre_stats_from_csv"), "genre_stats")
     write_csv(stats, out)
     return read_csv(spark, out, "genre string, count_rating bigint, avg_rating double").orderBy(
@@ -65,5 +54,5 @@ def genre_stats_from_csv(spark: SparkSession, root: str) -> DataFrame:
 
 def worst_movies_from_csv(spark: SparkSession, root: str) -> DataFrame:
     """Worst catalogued movies from the landed files."""
-    ratings, movies = _typed_inputs(spark, root, "worst_movies_from_csv")
-    return plans.worst_movies_sql(ratings, movies)
+    landed = _land(spark, root, "worst_movies_from_csv")
+    return plans.worst_movies_sql(landed.ratings, landed.movies)

@@ -11,9 +11,10 @@ from pyspark.sql import types as T
 from rankfold.functions.time import hour_label
 from rankfold.operators.merge import PartitionedLatestTable
 from rankfold.operators.sinks import read_csv, read_table, write_csv, write_partitions, write_quarantine
+from rankfold.plans import history as hist
 from rankfold.plans import listings as lp
 from rankfold.plans import snapshots as sp
-from rankfold.session import run_dir
+from rankfold.session import materialize, run_dir
 from rankfold.sources import payloads as src
 from rankfold.sources import tables
 
@@ -45,6 +46,10 @@ def known_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return src.known_region_snapshots(tables.rank_payloads(spark, root), tables.districts(spark, root))
 
 
+def snapshot_sizes(spark: SparkSession, root: str) -> DataFrame:
+    return src.known_region_sizes(tables.rank_payloads(spark, root), tables.districts(spark, root))
+
+
 VALIDATION_SCHEMA = "payload_id bigint, file_path string, accepted boolean, reason string"
 
 
@@ -126,7 +131,7 @@ def snapshot_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def missing_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    return sp.missing_snapshots(known_snapshots(spark, root), tables.districts(spark, root))
+    return sp.missing_snapshots(snapshot_sizes(spark, root), tables.districts(spark, root))
 
 
 def unknown_region_files(spark: SparkSession, root: str) -> DataFrame:
@@ -138,7 +143,7 @@ def payload_rerun_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    return sp.distinct_snapshots(known_snapshots(spark, root))
+    return sp.distinct_snapshots(snapshot_sizes(spark, root))
 
 
 def rank_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -187,6 +192,19 @@ def distinct_shop_names(spark: SparkSession, root: str) -> DataFrame:
     return lp.distinct_shop_names(listings(spark, root))
 
 
+def listing_history(spark: SparkSession, root: str) -> DataFrame:
+    """Loads rank exports and ranking payloads into one history table, and returns its listings.
+
+    Export rows without a usable hour label go to a quarantine.
+    """
+    districts, out = tables.districts(spark, root), run_dir(spark, "listing_history")
+    exports = materialize(hist.known_exports(tables.rank_exports(spark, root), districts), "exports")
+    write_quarantine(hist.unlabelled(exports), os.path.join(out, "quarantine"))
+    table = hist.history_table(spark, os.path.join(out, "history"))
+    table.merge(hist.export_hours(exports).unionByName(hist.payload_hours(known_snapshots(spark, root))))
+    return hist.listing_rows(table.read())
+
+
 def region_ordinal(spark: SparkSession, root: str) -> DataFrame:
     """Each district's 0-based position in code-point order of its name.
 
@@ -198,7 +216,9 @@ def region_ordinal(spark: SparkSession, root: str) -> DataFrame:
 
 
 def region_listings(spark: SparkSession, root: str, region_code: int = 3100) -> DataFrame:
-    return lp.region_listings(listings(spark, root), tables.districts(spark, root), region_code)
+    """Listing rows of one district; only its payloads are parsed."""
+    chosen = tables.districts(spark, root).where(F.col("region_code") == region_code)
+    return src.flatten_snapshots(tables.rank_payloads(spark, root), chosen)
 
 
 def payload_region_summary(spark: SparkSession, root: str, k: int = 100) -> DataFrame:

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rankfold.operators.merge import is_folder, path_exists
 from rankfold.session import run_dir
 from rankfold.sources import tables
+from rankfold.streaming import events as event_stream
 from rankfold.streaming import feed as feed_stream
+from rankfold.streaming import landing as landing_stream
 from rankfold.streaming import ratings as rating_stream
 from rankfold.streaming import snapshots as snapshot_stream
 
@@ -66,3 +68,15 @@ def snapshot_stream_shop_stats(spark: SparkSession, root: str, files: int | None
 def feed_stream_rows(spark: SparkSession, root: str, files: int | None = None) -> DataFrame:
     out, ckpt = _paths(spark, "feed_stream_rows")
     return feed_stream.ingest_feed(spark, *_landed(spark, root, "feed_docs"), out, ckpt, max_files_per_trigger=files).rows()
+
+
+def landing_stream_genre_stats(spark: SparkSession, root: str, files: int | None = None) -> DataFrame:
+    """Genre statistics kept current while rating and movie lines land in any order."""
+    out, ckpt = _paths(spark, "landing_stream_genre_stats")
+    return landing_stream.ingest_landing(spark, *_landed(spark, root, "csv_lines"), out, ckpt, max_files_per_trigger=files).stats()
+
+
+def rating_event_log(spark: SparkSession, root: str, files: int | None = None) -> DataFrame:
+    """Each rating event once, as it first arrived."""
+    out, ckpt = _paths(spark, "rating_event_log")
+    return event_stream.log_events(spark, *_landed(spark, root, "rating_arrivals"), out, ckpt, max_files_per_trigger=files)

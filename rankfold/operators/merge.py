@@ -36,7 +36,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
             .select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values]))
 
 
-def _list_dirs(spark: SparkSession, root: str) -> list[str]:
+def committed_folders(spark: SparkSession, root: str) -> list[str]:
     """Names of the sub-folders of ``root`` that hold a committed write."""
     jvm = getattr(spark, "_jvm", None) or spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
@@ -65,7 +65,7 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         found = []
-        for name in _list_dirs(self.spark, self.root):
+        for name in committed_folders(self.spark, self.root):
             if name.startswith("v="):
                 found.append(int(name[2:]))
         return sorted(found)
@@ -130,7 +130,7 @@ class PartitionedLatestTable:
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str],
-                 order: Sequence[str], partition_by: Sequence[str]):
+                 order: Sequence[str | Column], partition_by: Sequence[str]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
@@ -146,7 +146,7 @@ class PartitionedLatestTable:
 
     def recover(self) -> None:
         """Finishes merges that were stopped while replacing partitions, oldest first."""
-        names = set(_list_dirs(self.spark, f"{self.root}.pending"))
+        names = set(committed_folders(self.spark, f"{self.root}.pending"))
         for name in sorted(names):
             pending = f"{self.root}.pending/{name}"
             if path_exists(self.spark, f"{pending}/_SUCCESS") and not path_exists(self.spark, f"{pending}.done"):

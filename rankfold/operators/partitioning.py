@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+#: Session setting: into how many parts landed rows are dealt before their bodies are parsed.
+PARSE_PARTITIONS = "spark.rankfold.parsePartitions"
 
-def spread_by(df: DataFrame, *cols: str, partitions: int | None = None) -> DataFrame:
-    """Hash-partitions ``df`` by ``cols`` into ``partitions`` parts.
 
-    Used before CPU-heavy per-row parsing of wide text columns (JSON and XML bodies): a
-    landed table written as one large row group would otherwise be parsed by one task.
-    Spread by a unique key (a row id), not by a grouping key that may hold many rows.
-    By default there are ``spark.sql.shuffle.partitions`` parts; set it to a few times the
-    cluster's cores.
+def spread_by(df: DataFrame, *cols: str) -> DataFrame:
+    """``df`` as it is scanned, or hash-partitioned by ``cols`` if ``PARSE_PARTITIONS`` is set.
+
+    Bodies are wide, so moving them costs as much as reading them.  Only a table written as one
+    large row group, which one task would read and parse, gains from it.  Spread by a unique
+    key (a row id), not by a grouping key that may hold many rows.
     """
-    return df.repartition(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cols)
+    parts = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(parts), *cols) if parts else df

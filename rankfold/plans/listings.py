@@ -208,12 +208,6 @@ def distinct_shop_names(listings: DataFrame) -> DataFrame:
                     (F.col("offset") + F.col("pos")).cast("bigint").alias("ordinal")))
 
 
-def region_listings(listings: DataFrame, districts: DataFrame, region_code: int) -> DataFrame:
-    """Listing rows of the district with ``region_code``."""
-    chosen = districts.where(F.col("region_code") == region_code).select("region")
-    return listings.join(chosen, "region", "left_semi")
-
-
 # ---------------------------------------------------------------------------
 # approximate statistics
 

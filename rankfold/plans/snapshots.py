@@ -48,7 +48,7 @@ def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
     """Per snapshot hour: known districts with an accepted payload, and listing rows."""
     return snapshots.groupBy("snapshot_ts").agg(
         F.count(F.lit(1)).alias("regions"),
-        F.sum(F.size("shops")).cast("bigint").alias("listings"),
+        F.sum("listed").cast("bigint").alias("listings"),
     )
 
 

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankfold.functions.text import csv_fields, is_decimal_text, is_integer_text, strip_bom
+from rankfold.operators.merge import latest_per_key
 
 RATINGS_PREFIX = "landing/ratings-"
 MOVIES_PREFIX = "landing/movies-"
@@ -24,14 +25,6 @@ RATING_HEADER = "userId"
 MOVIE_HEADER = "movieId"
 
 
-@dataclass(frozen=True)
-class Split:
-    """Typed rows and the quarantined lines that did not parse."""
-
-    rows: DataFrame
-    rejects: DataFrame
-
-
 def _field(n: int) -> Column:
     # get() gives NULL past the end where getItem would fail under ANSI mode
     return F.get(F.col("fields"), n - 1)
@@ -73,72 +66,88 @@ def classify_lines(lines: DataFrame) -> DataFrame:
                     F.col("fields").alias("values"), "line")
 
 
-def _rating_row() -> list[Column]:
-    return [
-        _field(1).cast("bigint").alias("user_id"),
-        _field(2).cast("bigint").alias("movie_id"),
-        _field(3).cast("double").alias("rating"),
-        F.when(_field(4) != "", _field(4).cast("bigint")).alias("rated_epoch"),
-    ]
+LANDED_SCHEMA = ("file_name string, line_no bigint, user_id bigint, movie_id bigint, rating double, rated_epoch bigint, "
+                 "title string, genres string, line string, reason string, kind string")
+RATING_COLUMNS = ("file_name", "line_no", "user_id", "movie_id", "rating", "rated_epoch")
 
 
-def _rejects(df: DataFrame, reason: Column) -> DataFrame:
-    return df.select("file_name", "line_no", "line", reason.alias("reason"))
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Every line of the ``landing/ratings-*`` and ``landing/movies-*`` files that carries something, typed.
 
+    kind is ``rating``, ``movie`` or ``reject``.  A line of a ratings file is accepted with
+    exactly 4 fields of the rating shape, an empty timestamp giving NULL; one of a movies file
+    with exactly 3 fields and an integer first, an empty genre list giving NULL.  Rejected
+    lines keep their text and a reason.  Blank lines and headers are left out.
+    """
+    s = split_lines(lines)
+    of_ratings, of_movies = F.col("file_name").startswith(RATINGS_PREFIX), F.col("file_name").startswith(MOVIES_PREFIX)
+    header = F.when(of_ratings, _field(1) == RATING_HEADER).otherwise(_field(1) == MOVIE_HEADER)
+    s = s.where((of_ratings | of_movies) & ~F.col("blank")).where(~header)
+    kind = F.when(of_ratings & _is_rating_shape(), "rating").when(of_movies & _is_movie_shape(), "movie").otherwise("reject")
+    s = s.select("*", kind.alias("kind"))
+    rating, movie, reject = (F.col("kind") == k for k in ("rating", "movie", "reject"))
+    expected = F.when(of_ratings, 4).otherwise(3)
+    return s.select(
+        "file_name", "line_no",
+        F.when(rating, _field(1)).cast("bigint").alias("user_id"),
+        F.when(rating, _field(2)).when(movie, _field(1)).cast("bigint").alias("movie_id"),
+        F.when(rating, _field(3)).cast("double").alias("rating"),
+        F.when(rating & (_field(4) != ""), _field(4)).cast("bigint").alias("rated_epoch"),
+        F.when(movie, _field(2)).alias("title"),
+        F.when(movie & (_field(3) != ""), _field(3)).alias("genres"),
+        F.when(reject, F.col("line")).alias("line"),
+        F.when(reject, F.when(F.col("n_fields") != expected, F.format_string("fields=%d", F.col("n_fields"))).otherwise("value")).alias("reason"),
+        "kind")
 
-def load_ratings(lines: DataFrame) -> Split:
-    """Typed rating rows from the ``landing/ratings-*`` files.
 
-    Blank and header lines give nothing; a line is accepted with exactly 4 fields of
-    the rating shape, an empty timestamp giving NULL.  Repeated lines each give a row.
-    """
-    s = split_lines(lines.where(F.col("file_name").startswith(RATINGS_PREFIX)))
-    s = s.where(~F.col("blank") & ~(_field(1) == RATING_HEADER))
-    ok = _is_rating_shape()
-    rows = s.where(ok).select("file_name", "line_no", *_rating_row())
-    bad = s.where(~ok)
-    reason = F.when(F.col("n_fields") != 4, F.format_string("fields=%d", F.col("n_fields"))).otherwise("value")
-    return Split(rows, _rejects(bad, reason))
-
-
-def load_movies(lines: DataFrame) -> Split:
-    """Typed catalog rows from the ``landing/movies-*`` files, one per movie_id.
-
-    A line is accepted with exactly 3 fields and an integer first field; an empty
-    genre list gives NULL.  When an id is accepted twice the line with the larger
-    (file_name, line_no) wins; the choice is an aggregate, so a repeated id never
-    gathers its lines in one place.
-    """
-    s = split_lines(lines.where(F.col("file_name").startswith(MOVIES_PREFIX)))
-    s = s.where(~F.col("blank") & ~(_field(1) == MOVIE_HEADER))
-    ok = _is_movie_shape()
-    accepted = s.where(ok).select(
-        _field(1).cast("bigint").alias("movie_id"),
-        F.struct("file_name", "line_no", _field(2).alias("title"),
-                 F.when(_field(3) != "", _field(3)).alias("genres")).alias("m"),
-    )
-    rows = (accepted.groupBy("movie_id").agg(F.max("m").alias("m"))
-            .select("movie_id", "m.title", "m.genres", "m.file_name", "m.line_no"))
-    reason = F.when(F.col("n_fields") != 3, F.format_string("fields=%d", F.col("n_fields"))).otherwise("value")
-    return Split(rows, _rejects(s.where(~ok), reason))
-
-
-def mixed_records(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Routes lines of both file kinds together, as a reduce-side job would see them.
+@dataclass(frozen=True)
+class Landed:
+    """Typed rows of landed lines, and the lines that did not parse."""
+
+    typed: DataFrame
+
+    @property
+    def ratings(self) -> DataFrame:
+        """One row per accepted rating line; repeated lines each give a row."""
+        return self.typed.where("kind = 'rating'").select(*RATING_COLUMNS)
+
+    @property
+    def movie_lines(self) -> DataFrame:
+        return self.typed.where("kind = 'movie'").select("movie_id", "title", "genres", "file_name", "line_no")
+
+    @property
+    def movies(self) -> DataFrame:
+        """One row per movie_id, from the accepted line with the larger (file_name, line_no).
+
+        The choice is an aggregate, so a repeated id never gathers its lines in one place.
+        """
+        return latest_per_key(self.movie_lines, ["movie_id"], ["file_name", "line_no"])
+
+    @property
+    def rejects(self) -> DataFrame:
+        return self.typed.where("kind = 'reject'").select("file_name", "line_no", "line", "reason")
+
+
+def read_landed(spark: SparkSession, path: str) -> Landed:
+    """What ``land`` wrote at ``path``; each kind is a folder of its own."""
+    return Landed(spark.read.schema(LANDED_SCHEMA).parquet(path))
+
+
+def land(lines: DataFrame, path: str) -> Landed:
+    """Writes the typed lines by kind, which splits each line once, and reads them back."""
+    typed_lines(lines).write.mode("overwrite").partitionBy("kind").parquet(path)
+    return read_landed(lines.sparkSession, path)
+
+
+def mixed_records(routed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Records of both file kinds together, as a reduce-side job would see them, from ``classify_lines`` rows.
 
     Returns (ratings as movie_id, rating), (movies as movie_id, title with the line of
     the larger (file_name, line_no) winning per id) and the rejected lines.
     """
-    c = classify_lines(lines)
-    ratings = c.where(F.col("kind") == "rating").select(
-        F.get(F.col("values"), 1).cast("bigint").alias("movie_id"),
-        F.get(F.col("values"), 2).cast("double").alias("rating"),
-    )
-    movies = (c.where(F.col("kind") == "movie")
-              .select(F.get(F.col("values"), 0).cast("bigint").alias("movie_id"),
-                      F.struct("file_name", "line_no", F.get(F.col("values"), 1).alias("title")).alias("m"))
-              .groupBy("movie_id").agg(F.max("m").alias("m"))
-              .select("movie_id", "m.title"))
-    rejects = c.where(F.col("kind") == "reject").select("file_name", "line_no", "line",
-                                                        F.lit("reject").alias("reason"))
-    return ratings, movies, rejects
+    value = lambda n, kind: F.get(F.col("values"), n).cast(kind)
+    of = lambda kind: routed.where(F.col("kind") == kind)
+    ratings = of("rating").select(value(1, "bigint").alias("movie_id"), value(2, "double").alias("rating"))
+    movies = of("movie").select(value(0, "bigint").alias("movie_id"), value(1, "string").alias("title"), "file_name", "line_no")
+    rejects = of("reject").select("file_name", "line_no", "line", F.lit("reject").alias("reason"))
+    return ratings, latest_per_key(movies, ["movie_id"], ["file_name", "line_no"]).select("movie_id", "title"), rejects

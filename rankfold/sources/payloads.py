@@ -69,10 +69,8 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
 
     reason is the first failing check (status, path, json, shape); accepted is true
     exactly when reason is NULL.  Regions are not checked against districts here.
-    Rows are spread by payload_id first when the scan is too narrow to parse in
-    parallel.  (Not by file_path: every fetch of a path would then meet in one task,
-    and a path fetched very often would be parsed by a single task.  The per-path
-    choice of the current payload is a partial aggregate and needs no clustering.)
+    Bodies are parsed where they are read, or spread by payload_id if a setting asks for it.
+    (Not by file_path: a path fetched very often would be parsed by a single task.)
     """
     admit_repeated_keys(payloads.sparkSession)
     payloads = spread_by(payloads, "payload_id")
@@ -130,23 +128,21 @@ def with_compact_shops(checked: DataFrame) -> DataFrame:
 def latest_accepted(checked: DataFrame, value: Column) -> Column:
     """``max_by`` of ``value`` over accepted rows, latest landed_at then larger payload_id.
 
-    Rejected rows get a NULL ordering, which ``max_by`` skips, instead of being
-    filtered out: a filter on acceptance would be pushed below the exchange that
-    spreads the rows and pull the JSON parse back into the scan tasks.
+    Rejected rows get a NULL ordering, which ``max_by`` skips.
     """
     accepted = F.col("accepted")
     return F.max_by(F.when(accepted, value), F.when(accepted, F.struct("landed_at", "payload_id")))
 
 
-def current_from_checked(checked: DataFrame) -> DataFrame:
-    """The payload that counts per path, from rows of ``with_compact_shops``.
+def current_from_checked(checked: DataFrame, content: str = "shops") -> DataFrame:
+    """The payload that counts per path, from rows of ``check_payloads`` and their ``content``.
 
-    Columns: file_path, snapshot_label, region, snapshot_ts, payload_id, landed_at,
-    shops (in rank order).  The latest landed_at, then the larger payload_id, wins;
-    ``max_by`` keeps only the winner per partition before any shuffle, so a path
-    fetched many times costs one row on the wire.
+    Columns: file_path, snapshot_label, region, snapshot_ts, payload_id, landed_at and the
+    content, for example the shops of ``with_compact_shops``.  The latest landed_at, then the
+    larger payload_id, wins; ``max_by`` keeps only the winner per partition before any
+    shuffle, so a path fetched many times costs one row on the wire.
     """
-    snap = F.struct("snapshot_label", "region", "snapshot_ts", "payload_id", "landed_at", "shops")
+    snap = F.struct("snapshot_label", "region", "snapshot_ts", "payload_id", "landed_at", content)
     return (checked.groupBy("file_path")
             .agg(latest_accepted(checked, snap).alias("s"))
             .where(F.col("s").isNotNull())
@@ -158,13 +154,21 @@ def current_snapshots(payloads: DataFrame) -> DataFrame:
     return current_from_checked(with_compact_shops(check_payloads(payloads)))
 
 
+def in_known_regions(payloads: DataFrame, districts: DataFrame) -> DataFrame:
+    """Payloads whose path names one of the districts exactly; the others are never parsed."""
+    known = districts.select(F.col("region").alias("known_region"))
+    return payloads.join(known, path_region(F.col("file_path")) == F.col("known_region"), "left_semi")
+
+
 def known_region_snapshots(payloads: DataFrame, districts: DataFrame) -> DataFrame:
-    """current_snapshots whose region is exactly one of the districts.
+    """current_snapshots whose region is exactly one of the districts."""
+    return current_snapshots(in_known_regions(payloads, districts))
 
-    The region is part of the path, so bodies of other regions are never parsed.
-    """
-    known = districts.select(F.col("region").alias("known_region"))
-    return current_snapshots(payloads.join(known, path_region(F.col("file_path")) == F.col("known_region"), "left_semi"))
+
+def known_region_sizes(payloads: DataFrame, districts: DataFrame) -> DataFrame:
+    """As ``known_region_snapshots``, with the number of shops ``listed`` instead of the shops."""
+    checked = check_payloads(in_known_regions(payloads, districts))
+    return current_from_checked(checked.withColumn("listed", F.size("restaurants")).drop("restaurants"), "listed")
 
 
 def shop_id_from_text(text: Column) -> Column:

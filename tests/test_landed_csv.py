@@ -56,25 +56,30 @@ def test_classify_routes_by_content(lines):
     assert got[("ratings-00", 10)] == ("rating", 4)
 
 
-def test_ratings_load_and_quarantine(lines):
-    split = src.load_ratings(lines)
-    rows = sorted(tuple(r) for r in split.rows.collect())
+@pytest.fixture(scope="module")
+def landed(lines, tmp_path_factory):
+    return src.land(lines, str(tmp_path_factory.mktemp("landed") / "lines"))
+
+
+def test_ratings_load_and_quarantine(landed):
+    ratings = landed.rejects.where("file_name like '%ratings%'")
+    rows = sorted(tuple(r) for r in landed.ratings.collect())
     assert rows == [("landing/ratings-000.csv", 2, 10, 1, 4.0, 1600000000),
                     ("landing/ratings-000.csv", 3, 10, 1, 4.0, None),
                     ("landing/ratings-000.csv", 4, 11, 2, 2.5, 1600000001),
                     ("landing/ratings-000.csv", 10, 13, 3, 1.5, 7)]
-    assert sorted(r["line_no"] for r in split.rejects.collect()) == [5, 6, 7, 9]
+    assert sorted(r["line_no"] for r in ratings.collect()) == [5, 6, 7, 9]
 
 
-def test_movies_load_keeps_last_line_per_id(lines):
-    split = src.load_movies(lines)
-    rows = {r["movie_id"]: (r["title"], r["genres"], r["file_name"][-7:-4]) for r in split.rows.collect()}
+def test_movies_load_keeps_last_line_per_id(landed):
+    movies = landed.rejects.where("file_name like '%movies%'")
+    rows = {r["movie_id"]: (r["title"], r["genres"], r["file_name"][-7:-4]) for r in landed.movies.collect()}
     assert rows == {1: ("Newer title", "Z", "001"), 2: ("Padded (1999)", None, "000"), 4: ("Quoted id", "C", "000")}
-    assert [r["line_no"] for r in split.rejects.collect()] == [5]
+    assert [(r["line_no"], r["reason"]) for r in movies.collect()] == [(5, "fields=4")]
 
 
 def test_mixed_records_feed_the_title_ranking(lines):
-    ratings, movies, rejects = src.mixed_records(lines)
+    ratings, movies, rejects = src.mixed_records(src.classify_lines(lines))
     assert sorted(tuple(r) for r in ratings.collect()) == [(1, 4.0), (1, 4.0), (2, 2.5), (3, 1.5)]
     titles = dict(tuple(r) for r in movies.collect())
     assert titles[1] == "Newer title" and titles[11] == "2"
