@@ -1,11 +1,11 @@
 """Licence scans by conditional compression.
 
 Stretches of text around words that speak of a licence are searched for the templates, also
-over line ends.  Wherever enough of a template's word triples lie in order, that place is
+over line ends.  Wherever some of a template's word triples lie in order, that place is
 compressed with the template as a raw zstandard dictionary.  The more of it the template
-foretells, the fewer bytes remain.  Places with a real drop are confirmed word by word: few
-words may differ, and none that names the licence, its variant or its version.  The
-differences are returned.  Of overlapping finds the one with the most words in common stays.
+foretells, the fewer bytes remain.  Templates are ranked by the bytes they save, and the first
+that is confirmed word by word takes the place: few words may differ, and none that names the
+licence, its variant or its version.  The differences are returned.
 
 Defined results: a null or empty text has no blocks.  Each licence found is a row with its
 own place.  A stretch in which none is found is one row with null ``licence`` and
@@ -130,15 +130,15 @@ def compare(a: list[str], b: list[str]) -> tuple[int, int, int, list[str]] | Non
 def licences(block: str, templates: Templates) -> list[tuple[int, str, str, float, list[str]]]:
     """Start, text, licence, size reduction and differences of every licence in ``block``."""
     plain, with_template = compressors(templates)
-    known, places = triples(templates)
+    known, triples_at = triples(templates)
     spans = [m.span() for m in re.finditer(r"\w+", block)]
     words = [block[i:j] for i, j in spans]
     low = [w.lower() for w in words]
     hits = defaultdict(list)
     for at in range(len(low) - 2):
-        for n, k in places.get(tuple(low[at:at + 3]), ()):
+        for n, k in triples_at.get(tuple(low[at:at + 3]), ()):
             hits[n].append(at - k)
-    found = []
+    places = []
     for n, starts in hits.items():
         size = len(known[n])
         slack = 2 + size // 5
@@ -148,24 +148,25 @@ def licences(block: str, templates: Templates) -> list[tuple[int, str, str, floa
             if end < len(starts) and starts[end] - starts[end - 1] <= 1 + slack // 2 and starts[end] - starts[begin] <= slack:
                 continue
             if end - begin >= 0.3 * (size - 2):
-                left = max(0, starts[begin] - 2)
-                match = compare(known[n], words[left:starts[end - 1] + size + slack])
-                if match:
-                    first, last = left + match[0], left + match[1]
-                    stop = spans[last - 1][1]
-                    if not (words[last - 1].isdigit() and re.match(r"\.[1-9]", block[stop:stop + 2])):
-                        stop += len(re.match(r"\S*", block[stop:])[0]) if stop < len(block) else 0
-                        text = block[spans[first][0]:stop]
-                        data = text.lower().encode()
-                        reduction = 1 - len(with_template[n].compress(data)) / len(plain.compress(data))
-                        if reduction >= REAL:
-                            found.append((match[2], reduction, first, last, text, templates[n][0], match[3]))
+                left, right = max(0, starts[begin] - 2), min(len(words), starts[end - 1] + size + slack)
+                data = block[spans[left][0]:spans[right - 1][1]].lower().encode()
+                places.append((len(with_template[n].compress(data)) - len(plain.compress(data)), left, right, n))
             begin = end
     taken, out = bytearray(len(words)), []
-    for _, reduction, first, last, text, licence, changes in sorted(found, key=lambda f: (-f[0], -f[1], f[2])):
-        if not any(taken[first:last]):
+    for _, left, right, n in sorted(places):
+        match = compare(known[n], words[left:right])
+        if not match:
+            continue
+        first, last = left + match[0], left + match[1]
+        stop = spans[last - 1][1]
+        if any(taken[first:last]) or words[last - 1].isdigit() and re.match(r"\.[1-9]", block[stop:stop + 2]):
+            continue
+        text = block[spans[first][0]:stop + len(re.match(r"\S*", block[stop:])[0])]
+        data = text.lower().encode()
+        reduction = 1 - len(with_template[n].compress(data)) / len(plain.compress(data))
+        if reduction >= REAL:
             taken[first:last] = b"\1" * (last - first)
-            out.append((spans[first][0], text, licence, reduction, changes))
+            out.append((spans[first][0], text, templates[n][0], reduction, match[3]))
     return sorted(out)
 
 

@@ -190,3 +190,10 @@ def test_stages_carry_all_columns_and_take_odd_rows(spark, docs):
         assert stage(spark, docs.limit(0), "").count() == 0
     near = [r.doc_id for r in stages.drop_near_duplicates(spark, docs, "").collect()]
     assert len(near) == len(set(near)) and 0 in near and len({300, 301} & {*near}) == 1
+
+
+@pytest.mark.parametrize("notice", ["Released under the MIT License.", "Licensed under the MIT License."])
+def test_the_template_that_saves_most_bytes_names_the_licence(notice):
+    known = tuple((name, text) for name, texts in licenses.TEMPLATES.items() for text in texts)
+    (_, text, licence, _, differences), = licenses.licences(f"some words {notice} and more", known)
+    assert (text, licence, differences) == (notice, "MIT", [])  # either template fits both notices, with one word changed
