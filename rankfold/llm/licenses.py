@@ -3,9 +3,10 @@
 Stretches of text around words that speak of a licence are searched for the templates, also
 over line ends.  Wherever some of a template's word triples lie in order, that place is
 compressed with the template as a raw zstandard dictionary.  The more of it the template
-foretells, the fewer bytes remain.  Templates are ranked by the bytes they save, and the first
-that is confirmed word by word takes the place: few words may differ, and none that names the
-licence, its variant or its version.  The differences are returned.
+foretells, the fewer bytes remain.  Of the templates that are confirmed word by word, the one that
+saves most bytes takes the place (then the one with most words in common): few words may
+differ, and none that names the licence, its variant or its version.  The differences are
+returned.
 
 Defined results: a null or empty text has no blocks.  Each licence found is a row with its
 own place.  A stretch in which none is found is one row with null ``licence`` and
@@ -150,13 +151,12 @@ def licences(block: str, templates: Templates) -> list[tuple[int, str, str, floa
             if end - begin >= 0.3 * (size - 2):
                 left, right = max(0, starts[begin] - 2), min(len(words), starts[end - 1] + size + slack)
                 data = block[spans[left][0]:spans[right - 1][1]].lower().encode()
-                places.append((len(with_template[n].compress(data)) - len(plain.compress(data)), left, right, n))
+                match = compare(known[n], words[left:right])
+                if match:
+                    places.append((len(with_template[n].compress(data)) - len(plain.compress(data)), -match[2], left, n, match))
             begin = end
     taken, out = bytearray(len(words)), []
-    for _, left, right, n in sorted(places):
-        match = compare(known[n], words[left:right])
-        if not match:
-            continue
+    for _, _, left, n, match in sorted(places):
         first, last = left + match[0], left + match[1]
         stop = spans[last - 1][1]
         if any(taken[first:last]) or words[last - 1].isdigit() and re.match(r"\.[1-9]", block[stop:stop + 2]):
