@@ -16,24 +16,46 @@ language without a vocabulary has pairs of value 0 and no terms; an empty table
 from __future__ import annotations
 
 import os
-import string
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankfold.llm.bpe import by_size
 from rankfold.session import materialize, run_dir
 
-#: A term is a run of ASCII letters and characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: A term is a run of ASCII letters and bytes beyond ASCII; all other bytes become spaces.  Only A-Z are lower-cased.
+LETTERS = bytes(c if c >= 128 or chr(c).islower() else ord(chr(c).lower()) if chr(c).isupper() else 32 for c in range(256))
 UNIT, SMOOTH = 1_000_000_000, 5
 
 
-def terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(TERM), F.lit(0))
+def tagged_terms(lang: Column, text: Column) -> Column:
+    """The terms of ``text`` in order, each behind ``lang`` and a space."""
+
+    def split(langs: pa.Array, texts: pa.Array) -> pa.Array:
+        _, offsets, data = texts.buffers()
+        first, last = (texts.offset, texts.offset + len(texts))
+        offsets = np.frombuffer(offsets, np.int32)[first:last + 1] if offsets else np.zeros(1, np.int32)
+        letters = pa.py_buffer(data[offsets[0]:offsets[-1]].to_pybytes().translate(LETTERS) if data else b"")
+        words = pc.ascii_split_whitespace(pa.Array.from_buffers(pa.string(), len(texts), [None, pa.py_buffer(offsets - offsets[0]), letters]))
+        found = pc.not_equal(words.flatten(), "")  # a text that begins or ends with a space has an empty word there
+        row = pc.list_parent_indices(words).filter(found)
+        ends = np.cumsum(np.bincount(row.to_numpy(), minlength=len(texts)))
+        tagged = pc.binary_join_element_wise(langs.take(row), words.flatten().filter(found), " ")
+        return pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), tagged)
+
+    def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for langs, texts in batches:
+            done = 0
+            for part in by_size(texts):  # words take several times the memory of their text
+                yield split(langs.slice(done, len(part)), part)
+                done += len(part)
+
+    return F.arrow_udf(run, "array<string>")(lang, text)
 
 
 def share(count: Column, total: Column, size: Column) -> Column:
@@ -45,7 +67,7 @@ def share(count: Column, total: Column, size: Column) -> Column:
 def term_counts(docs: DataFrame, least: int) -> DataFrame:
     """``lang, term, entries`` for each kept term; entries hold its ``count`` in every ``source`` that has it."""
     spark = docs.sparkSession
-    tagged = docs.select("source", F.transform(terms(F.col("text")), lambda t: F.concat("lang", F.lit(" "), t)).alias("terms"))
+    tagged = docs.select("source", tagged_terms(F.col("lang"), F.col("text")).alias("terms"))
     # a vocabulary must not be empty, so it always holds the empty term
     filler = spark.range(least).select(F.array(F.lit("")).alias("terms"))
     model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=least, vocabSize=2**31 - 1).fit(

@@ -5,10 +5,11 @@ import pytest
 
 from rankfold.llm import divergence
 
+TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 SCHEMA = "text string, lang string, source string"
 ROWS = [("apple Apple pear", "en", "a"), ("apple fig ÄPFEL", "en", "b"), ("pear pear fig", "en", "b"), ("apple", "en", None),
         (None, "en", "c"), ("", "en", "a"), ("42 !?", "en", "a"), ("apple fig ÄPFEL", "en", "b"), ("eins zwei", "de", "a"),
-        ("drei", "de", "b"), ("apple", None, "a"), ("apple", None, None), ("Apfel é", "de", "a")] + [("common word's", "en x", "a b")] * 3
+        ("drei", "de", "b"), ("apple", None, "a"), ("apple", None, None), ("Apfel é", "de", "a"), (" \x00Birne\u3000`Birne{ ", "de", "b")] + [("common word's", "en x", "a b")] * 3
 
 
 def plain(rows, least, most):
@@ -16,7 +17,7 @@ def plain(rows, least, most):
     low = {c: c + 32 for c in range(65, 91)}
     groups, found_in = defaultdict(Counter), defaultdict(Counter)
     for text, lang, source in rows:
-        terms = re.findall(divergence.TERM, (text or "").translate(low))
+        terms = re.findall(TERM, (text or "").translate(low))
         groups[lang or "", source or ""].update(terms)
         found_in[lang or ""].update(set(terms))
     out = set()
