@@ -6,22 +6,23 @@ encoding of any prefix is read by stepping back token by token, and words that s
 prefix share its states.  The last token of a node is the one vocabulary entry that ends
 there and that merges leave alone next to the last token before it.
 
-Workers keep encoded words between batches and tasks, in two generations: when the newer
-one exceeds ``MAX_WORDS`` it becomes the older one, so words in use stay and others leave.
+A task keeps encoded words between batches, in two generations: when the newer one exceeds
+``MAX_WORDS`` it becomes the older one, so words in use stay and others leave.
 
 Defined results: a null or empty text has no tokens; text of any length is encoded whole.
 """
 
 from __future__ import annotations
 
+import ctypes
 import gc
 import itertools
 import json
 import os
 import re
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,6 @@ from tokenizers import Tokenizer
 
 END = "</w>"
 MAX_WORDS = 150_000
-ROWS = 1000
 #: Bytes of text whose distinct words are encoded together.
 TOGETHER = 1 << 21
 #: Trie levels between states that are always worked out.
@@ -216,35 +216,50 @@ def by_size(texts: pa.Array, most: int = TOGETHER) -> Iterator[pa.Array]:
         start = stop
 
 
-@lru_cache(maxsize=2)
-def encoder(path: str) -> TrieEncoder:
-    return TrieEncoder(path)
+def shared_file(spark: SparkSession, path: str) -> str:
+    """Ships a tokenizer file to all executors; returns the name they find it by."""
+    spark.sparkContext.addFile(path)
+    return os.path.basename(path)
 
 
-def shared_file(spark: SparkSession, path: str) -> str:
-    """Ships a tokenizer file to all executors; returns the name they find it by.
+def in_task(file: str, work: Callable[[TrieEncoder, pa.Array], pa.Array], batches: Iterator[pa.Array], cut: bool = True) -> Iterator[pa.Array]:
+    """``work`` on all batches of a task, with an encoder that lasts as long as the task.
 
-    Also has the session hand texts to Python ``ROWS`` at a time: a batch, its ids and the
-    word store are in a worker's memory together.
+    Workers live on and serve other stages, so they must not keep vocabulary and words.  With
+    ``cut``, texts are handed on in slices: a slice, its ids and the words are in memory together.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS)
-    spark.sparkContext.addFile(path)
-    return os.path.basename(path)
+    known = TrieEncoder(SparkFiles.get(file))
+    for batch in batches:
+        for part in by_size(batch) if cut else [batch]:
+            yield work(known, part)
+    del known
+    gc.collect()
+    return_memory()
 
 
-def encode_all(known: TrieEncoder, texts: pa.Array) -> pa.ListArray:
-    return pa.concat_arrays([known.encode(part) for part in by_size(texts)] or [pa.array([], pa.list_(pa.int32()))])
+def return_memory() -> None:
+    """Has the C library give freed memory back to the system, where it can."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def encode(text: Column, file: str) -> Column:
     """Token ids (``array<int>``) of whole texts, without special tokens around them."""
 
-    return F.arrow_udf(lambda texts: encode_all(encoder(SparkFiles.get(file)), texts), "array<int>")(text)
+    def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return in_task(file, TrieEncoder.encode, texts)
+
+    return F.arrow_udf(run, "array<int>")(text)
 
 
 def decode(ids: Column, file: str) -> Column:
     """The text of token ids: their vocabulary entries joined by spaces, special tokens included."""
-    return F.arrow_udf(lambda rows: encoder(SparkFiles.get(file)).decode(rows), "string")(ids)
+
+    def run(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return in_task(file, TrieEncoder.decode, rows, cut=False)
+
+    return F.arrow_udf(run, "string")(ids)
 
 
 def round_trip(text: Column, file: str) -> Column:
@@ -253,9 +268,11 @@ def round_trip(text: Column, file: str) -> Column:
     Does what ``encode`` and ``decode`` do, with one Python worker and tokenizer for both.
     """
 
-    def both(texts: pa.Array) -> pa.Array:
-        known = encoder(SparkFiles.get(file))
-        ids = encode_all(known, texts)
+    def both(known: TrieEncoder, texts: pa.Array) -> pa.Array:
+        ids = known.encode(texts)
         return pa.StructArray.from_arrays([ids, known.decode(ids)], names=["ids", "decoded"])
 
-    return F.arrow_udf(both, "ids array<int>, decoded string")(text)
+    def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return in_task(file, both, texts)
+
+    return F.arrow_udf(run, "ids array<int>, decoded string")(text)
