@@ -21,22 +21,23 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from rankfold.llm.bpe import by_size
+from rankfold.llm.bpe import by_size, return_memory
 from rankfold.session import materialize
 
 #: How a text is split into words before the byte-level merges.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SCHEMA = "a_ids array<int>, b_ids array<int>, a_ends array<int>, b_ends array<int>"
+SCHEMA = "a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
 
 
 class Tokenizers:
@@ -82,6 +83,18 @@ class Tokenizers:
         return [(np.concatenate([*found, np.array([], np.int32)]).astype(np.int64), np.cumsum([*map(len, found)], dtype=np.int64)) for found in kept]
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 500) -> Iterator[None]:
+    """Has Spark hand Python ``rows`` rows at a time for the jobs within: token lists are several times as large as their texts."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 @lru_cache(maxsize=1)
 def tokenizers(ranks: str, model: str) -> Tokenizers:
     return Tokenizers(ranks, model)
@@ -117,30 +130,33 @@ def lists(flat: np.ndarray, ends: np.ndarray) -> pa.ListArray:
 
 
 def align(known: Tokenizers, texts: pa.Array) -> pa.StructArray:
-    """Token ids of each text, and how many tokens of each kind precede the end of each group."""
+    """Token ids of each text, and how many tokens of each kind every group has."""
     ids, rows = zip(*known.encode(texts.fill_null("").to_pylist()))
     a, b = (np.cumsum(lengths[i]) for lengths, i in zip(known.lengths, ids))
     cuts = shared_cuts(a, b)
     ends = cuts + 1, np.searchsorted(b, a[cuts]) + 1
     row = np.searchsorted(cuts, rows[0])
-    of = np.repeat(np.arange(len(texts)), np.diff(row, prepend=0))
-    groups = [lists(e - np.r_[0, r][of], row) for e, r in zip(ends, rows)]
-    return pa.StructArray.from_arrays([*map(lists, ids, rows), *groups], names=["a_ids", "b_ids", "a_ends", "b_ends"])
+    groups = [lists(np.diff(e, prepend=0), row) for e in ends]
+    return pa.StructArray.from_arrays([*map(lists, ids, rows), *groups], names=["a_ids", "b_ids", "a_sizes", "b_sizes"])
 
 
 def alignments(docs: DataFrame, ranks: str, model: str) -> DataFrame:
-    """``docs (doc_id, text)`` as ``doc_id, a_ids, b_ids, a_ends, b_ends``, written as a table.
+    """``docs (doc_id, text)`` as ``doc_id, a_ids, b_ids, a_sizes, b_sizes``, written as a table.
 
-    Group ``k`` holds the tokens from ``a_ends[k - 1]`` to ``a_ends[k]`` and from ``b_ends[k - 1]`` to ``b_ends[k]``.
+    Group ``k`` holds the next ``a_sizes[k]`` tokens of the first tokenizer and ``b_sizes[k]`` of the second.
     """
     files = share(docs, ranks, model)
 
-    def run(texts: pa.Array) -> pa.Array:
-        known = tokenizers(*map(SparkFiles.get, files))
-        parts = [align(known, part) for part in by_size(texts)]
-        return pa.concat_arrays(parts) if parts else align(known, texts)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = Tokenizers(*map(SparkFiles.get, files))
+        for texts in batches:
+            for part in by_size(texts, 1 << 20):
+                yield align(known, part)
+        del known
+        return_memory()
 
-    return materialize(docs.select("doc_id", F.arrow_udf(run, SCHEMA)("text").alias("t")).select("doc_id", "t.*"), "alignments")
+    with small_batches(docs.sparkSession):
+        return materialize(docs.select("doc_id", F.arrow_udf(run, SCHEMA)("text").alias("t")).select("doc_id", "t.*"), "alignments")
 
 
 def share(docs: DataFrame, *paths: str) -> tuple[str, ...]:
@@ -150,14 +166,25 @@ def share(docs: DataFrame, *paths: str) -> tuple[str, ...]:
     return tuple(map(os.path.basename, paths))
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], most: int = 1 << 18) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in parts of up to ``most`` tokens, or one longer row."""
+    for batch in batches:
+        ends, start = np.cumsum(batch["a_ids"].value_lengths().to_numpy(), dtype=np.int64), 0
+        while start < batch.num_rows:
+            stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + most, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
+def last_tokens(batch: pa.RecordBatch, side: str) -> np.ndarray:
+    """Where the last token of each group stands among all tokens of ``batch``."""
+    return np.cumsum(batch[f"{side}_sizes"].flatten().to_numpy(), dtype=np.int64) - 1
+
+
 def link_codes(batch: pa.RecordBatch, width: int) -> np.ndarray:
     """Code of the two tokens that end each group."""
-    last = []
-    for side in "ab":
-        ids, ends = batch[f"{side}_ids"], batch[f"{side}_ends"]
-        start = np.repeat(np.cumsum(np.r_[0, ids.value_lengths().to_numpy()[:-1]]), ends.value_lengths().to_numpy())
-        last.append(ids.flatten().to_numpy()[start + ends.flatten().to_numpy() - 1].astype(np.int64))
-    return last[0] * width + last[1]
+    a, b = (batch[f"{side}_ids"].flatten().to_numpy()[last_tokens(batch, side)].astype(np.int64) for side in "ab")
+    return a * width + b
 
 
 def link_counts(aligned: DataFrame, ranks: str, model: str) -> DataFrame:
@@ -167,14 +194,15 @@ def link_counts(aligned: DataFrame, ranks: str, model: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(codes.value), np.int64)
-        for batch in batches:
-            if batch.num_rows:
-                total += np.bincount(np.searchsorted(codes.value, link_codes(batch, width)), minlength=len(total))
+        for batch in in_parts(batches):
+            total += np.bincount(np.searchsorted(codes.value, link_codes(batch, width)), minlength=len(total))
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(codes.value[seen] // width), pa.array(codes.value[seen] % width), pa.array(total[seen])],
                                          names=["a", "b", "count"])
 
-    return aligned.select("a_ids", "b_ids", "a_ends", "b_ends").mapInArrow(count, "a long, b long, count long").groupBy("a", "b").agg(F.sum("count").alias("count"))
+    found = aligned.select("a_ids", "b_ids", "a_sizes", "b_sizes").mapInArrow(count, "a long, b long, count long")
+    with small_batches(aligned.sparkSession):
+        return materialize(found.groupBy("a", "b").agg(F.sum("count").alias("count")), "links")
 
 
 def group_digests(batch: pa.RecordBatch) -> list[str]:
@@ -182,16 +210,13 @@ def group_digests(batch: pa.RecordBatch) -> list[str]:
     parts, places, sizes = [], [], 0
     marks = {"a": (",", "|"), "b": (",", ";")}
     for side in "ab":
-        ids, ends = batch[f"{side}_ids"], batch[f"{side}_ends"]
-        tokens, groups = ids.value_lengths().to_numpy(), ends.value_lengths().to_numpy()
-        row = np.cumsum(np.r_[0, tokens])
-        last = np.repeat(row[:-1], groups) + ends.flatten().to_numpy() - 1
+        ids = batch[f"{side}_ids"]
         flat = ids.flatten().to_numpy()
         closes = np.zeros(len(flat), np.int64)
-        closes[last] = 1
+        closes[last_tokens(batch, side)] = 1
         group = np.cumsum(closes) - closes
         parts.append((flat, closes, group))
-        sizes = sizes + np.cumsum(tokens)
+        sizes = sizes + np.cumsum(ids.value_lengths().to_numpy(), dtype=np.int64)
     # tokens of a group stand together, those of the first tokenizer in front
     order = np.argsort(np.concatenate([2 * parts[0][2], 2 * parts[1][2] + 1]), kind="stable")
     written = []
@@ -221,15 +246,17 @@ def measure(aligned: DataFrame, counts: DataFrame, ranks: str, model: str) -> Da
     table = aligned.sparkSession.sparkContext.broadcast((codes, total, total == best[codes % width]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             codes, total, best = table.value
             at = np.searchsorted(codes, link_codes(batch, width))
-            groups = batch["a_ends"].value_lengths().to_numpy().astype(np.int64)
+            groups = batch["a_sizes"].value_lengths().to_numpy().astype(np.int64)
             edges = np.r_[0, np.cumsum(groups)]
             within = lambda values: np.diff(np.r_[0, np.cumsum(values)][edges])
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *(batch[c].value_lengths().cast(pa.int64()) for c in ("a_ids", "b_ids", "a_ends", "a_ends")),
+                [batch["doc_id"], *(batch[c].value_lengths().cast(pa.int64()) for c in ("a_ids", "b_ids", "a_sizes", "a_sizes")),
                  pa.array(within(best[at].astype(np.int64))), pa.array(within(total[at])), pa.array(group_digests(batch), pa.string())],
                 names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
 
-    return aligned.mapInArrow(run, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
+    found = aligned.mapInArrow(run, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
+    with small_batches(aligned.sparkSession):
+        return materialize(found, "alignment-sizes")
