@@ -127,6 +127,7 @@ class PartitionedLatestTable:
     first.  Only then are the partitions replaced from there.  Replacing is not atomic, so
     a merge that was stopped may leave a partition missing; the next read or merge sees
     the pending folder without its done marker and replaces the partitions again.
+    The first merge has nothing to replace: its pending folder becomes the table.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str],
@@ -144,6 +145,21 @@ class PartitionedLatestTable:
         fs, done = _file_system(self.spark, f"{pending}.done")
         fs.create(done).close()
 
+    def _create(self, rows: DataFrame, pending: str) -> None:
+        """Writes the table's first rows partition by partition to ``pending`` and moves the folder into place.
+
+        Tasks put their files in place themselves, since the folder counts only once the whole
+        write is done; otherwise the driver would move one file after the other.
+        """
+        if not set(self.keys) <= set(self.partition_by):  # else each partition is in one task already
+            rows = rows.hint("rebalance", *self.partition_by)
+        (rows.write.partitionBy(*self.partition_by)
+         .option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(pending))
+        fs, made_here = _file_system(self.spark, pending)
+        _, root = _file_system(self.spark, self.root)
+        if not fs.rename(made_here, root):
+            raise OSError(f"cannot move {pending} to {self.root}")
+
     def recover(self) -> None:
         """Finishes merges that were stopped while replacing partitions, oldest first."""
         names = set(committed_folders(self.spark, f"{self.root}.pending"))
@@ -177,8 +193,12 @@ class PartitionedLatestTable:
                 within &= F.col(c).between(F.lit(ends[2 * n]), F.lit(ends[2 * n + 1]))
             rows = self.read().where(within).join(touched, self.partition_by, "left_semi").select(*cols).unionByName(rows)
         pending = f"{self.root}.pending/{time.time_ns():020d}"
-        latest_per_key(rows, self.keys, self.order).select(*cols).write.parquet(pending)
+        merged = latest_per_key(rows, self.keys, self.order).select(*cols)
+        if not existing:
+            self._create(merged, pending)
+            return self.read()
+        merged.write.parquet(pending)
         self._replace(pending)
         fs, made_here = _file_system(self.spark, pending)
         fs.delete(made_here, True)
-        return self.read().where(within).join(touched, self.partition_by, "left_semi") if existing else self.read()
+        return self.read().where(within).join(touched, self.partition_by, "left_semi")

@@ -130,7 +130,9 @@ class SnapshotIngest:
             touched = self.index.merge(winners)
             rows = _listing_rows(touched, districts).persist()
             write_partitions(rows, self.listings_path, ["snapshot_label"])
-            write_partitions(_label_stats(rows), self.stats_path, ["snapshot_label"])
+            # grouping deals a label's shops to every task; together again, they make one file
+            stats = _label_stats(rows).hint("rebalance", "snapshot_label")
+            write_partitions(stats, self.stats_path, ["snapshot_label"])
             rows.unpersist()
             checked.unpersist()
         finally:

@@ -9,6 +9,7 @@ from rankfold.functions.text import csv_fields
 from rankfold.jobs import ratings, streams
 from rankfold.operators.merge import PartitionedLatestTable
 from rankfold.sources import feed, payloads
+from rankfold.streaming.snapshots import SnapshotIngest
 
 
 def as_folders(spark, root, to, *tables):
@@ -104,3 +105,22 @@ def test_empty_title_stays_empty_text(spark, tmp_path):
     spark.createDataFrame([(u, 1, 4.0, u) for u in range(12)], "user_id long, movie_id long, rating double, rated_epoch long").write.parquet(f"{tmp_path}/ratings.parquet")
     spark.createDataFrame([(1, "", "x")], "movie_id long, title string, genres string").write.parquet(f"{tmp_path}/movies.parquet")
     assert [tuple(r) for r in ratings.title_ranking(spark, str(tmp_path)).collect()] == [("", 4.0)]
+
+
+def test_partition_folders_hold_one_file_however_many_tasks_write(spark, tmp_path):
+    schema = StructType([StructField("day", StringType()), StructField("k", LongType()), StructField("at", LongType())])
+    table = PartitionedLatestTable(spark, str(tmp_path / "t"), schema, ["day", "k"], ["at"], ["day"])
+    # made-up payloads for the test: one hour, one district, 50 shops
+    shops = ", ".join(f'{{"id": {i}, "name": "n", "address": "a", "review_avg": 4.5}}' for i in range(50))
+    payload = spark.sql(f"""SELECT 1L AS payload_id, '250901-09/rank-x.json' AS file_path, now() AS fetched_at, now() AS landed_at,
+                            200 AS http_status, '{{"restaurants": [{shops}]}}' AS body""")
+    ingest = SnapshotIngest(spark, str(tmp_path / "s"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        table.merge(spark.createDataFrame([(d, k, 1) for d in "ab" for k in range(50)], schema))
+        ingest.apply(payload, spark.createDataFrame([("x",)], "region string"), 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert table.read().count() == 100 and ingest.shop_stats().count() == 50
+    folders = [*(tmp_path / "t").glob("day=*"), *(tmp_path / "s" / "shop_label_stats").glob("snapshot_label=*")]
+    assert [len(list(f.glob("*.parquet"))) for f in folders] == [1, 1, 1]
