@@ -42,13 +42,17 @@ def path_region(path: Column) -> Column:
 _END = "end of body"
 
 
-def _one_value(body: Column) -> Column:
-    """The body as a variant if it is one well-formed JSON value, NULL otherwise.
+def _parse_inside(body: Column) -> Column:
+    """The body parsed inside an array, with a marker behind it.
 
-    The parser stops after the first complete value.  Inside an array, with a marker
-    behind it, the body must end where the marker begins.
+    The parser stops after the first complete value.  Here the body must end where the
+    marker begins.
     """
-    inside = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')))
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')))
+
+
+def _whole_value(inside: Column) -> Column:
+    """The body in an array of ``_parse_inside`` if it is one well-formed JSON value, NULL otherwise."""
     ends = F.try_variant_get(inside, "$[1]", "string") == _END
     return F.when(ends, F.try_variant_get(inside, "$[0]", "variant"))
 
@@ -61,7 +65,7 @@ def admit_repeated_keys(spark: SparkSession) -> None:
 def restaurants_of(body: Column) -> Column:
     """The ``restaurants`` array of a body that is one well-formed JSON object holding
     an array there; NULL for anything else."""
-    return F.try_variant_get(_one_value(body), "$.restaurants", "array<variant>")
+    return F.try_variant_get(_whole_value(_parse_inside(body)), "$.restaurants", "array<variant>")
 
 
 def check_payloads(payloads: DataFrame) -> DataFrame:
@@ -77,20 +81,21 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
     path = F.col("file_path")
     label = path_label(path)
     path_ok = F.coalesce(label_is_valid(label) & (path_region(path) != ""), F.lit(False))
-    doc = F.when((F.col("http_status") == 200) & path_ok, _one_value(F.col("body")))
-    json_ok = doc.isNotNull()
-    restaurants = F.try_variant_get(doc, "$.restaurants", "array<variant>")
     reason = (F.when(F.col("http_status") != 200, "status")
               .when(~path_ok, "path")
-              .when(~json_ok, "json")
-              .when(restaurants.isNull(), "shape"))
+              .when(F.col("_doc").isNull(), "json")
+              .when(F.col("restaurants").isNull(), "shape"))
+    # a column for each step: an expression used several times over would parse the body each time
     return (payloads
             .withColumn("snapshot_label", label)
             .withColumn("region", path_region(path))
             .withColumn("snapshot_ts", label_to_timestamp(label))
-            .withColumn("restaurants", restaurants)
+            .withColumn("_parsed", F.when((F.col("http_status") == 200) & path_ok, _parse_inside(F.col("body"))))
+            .withColumn("_doc", _whole_value(F.col("_parsed")))
+            .withColumn("restaurants", F.try_variant_get("_doc", "$.restaurants", "array<variant>"))
             .withColumn("reason", reason)
-            .withColumn("accepted", F.col("reason").isNull()))
+            .withColumn("accepted", F.col("reason").isNull())
+            .drop("_parsed", "_doc"))
 
 
 def validate_payloads(payloads: DataFrame) -> DataFrame:
@@ -98,25 +103,26 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
     return check_payloads(payloads).select("payload_id", "file_path", "accepted", "reason")
 
 
-def _typed(shop: Column, field: str, *kinds: str) -> Column:
-    """A field's value as text if its JSON type is one of ``kinds``."""
-    value = F.try_variant_get(shop, f"$.{field}", "variant")
-    return F.when(F.schema_of_variant(value).isin(*kinds), F.try_variant_get(shop, f"$.{field}", "string"))
+def _typed(value: Column, *kinds: str) -> Column:
+    """A JSON value as text if its type is one of ``kinds``."""
+    return F.when(F.schema_of_variant(value).isin(*kinds), F.try_variant_get(value, "$", "string"))
 
 
-def _shop_id(shop: Column) -> Column:
+def _shop_id(value: Column) -> Column:
     """An id that is a JSON integer or a string of digits."""
-    text = _typed(shop, "id", "STRING")
-    return F.coalesce(_typed(shop, "id", "BIGINT"), F.when(text.rlike("^[0-9]+$"), text))
+    text = _typed(value, "STRING", "BIGINT")
+    return F.when((F.schema_of_variant(value) == "BIGINT") | text.rlike("^[0-9]+$"), text)
 
 
 def _compact_shops(restaurants: Column) -> Column:
     """Each array element reduced to its id, name, address and review_avg as text."""
-    return F.transform(restaurants, lambda e: F.struct(
-        _shop_id(e).alias("id"),
-        _typed(e, "name", "STRING").alias("name"),
-        _typed(e, "address", "STRING").alias("address"),
-        F.try_variant_get(e, "$.review_avg", "string").alias("review_avg"),
+    fields = "struct<id: variant, name: variant, address: variant, review_avg: string>"
+    shops = F.transform(restaurants, lambda e: F.try_variant_get(e, "$", fields))
+    return F.transform(shops, lambda shop: F.struct(
+        _shop_id(shop["id"]).alias("id"),
+        _typed(shop["name"], "STRING").alias("name"),
+        _typed(shop["address"], "STRING").alias("address"),
+        shop["review_avg"].alias("review_avg"),
     ))
 
 

@@ -3,17 +3,20 @@
 Each micro-batch of newly landed payloads is checked (rejects go to a quarantine),
 reduced to the winning payload per file path, and merged into a *snapshot index*:
 one row per file path holding its current payload's compact shop list, partitioned
-by hour label.  Only the hour labels a batch touches are rewritten, in the index and
-in the two tables derived from it:
+by month.  Only the months a batch touches are rewritten, in the index and in the two
+tables derived from it, which have the same partitions:
 
-* ``listings``         -- one row per listed shop, partitioned by hour label;
+* ``listings``         -- one row per listed shop;
 * ``shop_label_stats`` -- per (hour label, region, shop): rows, review sum and count,
   rank sum.  Shop statistics over all time are a sum of these partial aggregates.
 
-A rerun of a file replaces that file's rows because the label's partition is
+An hour lists a few thousand shops.  Partitions as small as that would cost more time in
+making and finding their folders and files than in the rows.
+
+A rerun of a file replaces that file's rows because the month's partition is
 rebuilt from the index, where the later payload has replaced the earlier.  Every
 accepted snapshot of a known district also leaves one marker row (rank NULL) in
-``listings`` so that a label whose shops all disappeared is still rewritten;
+``listings`` so that a month whose shops all disappeared is still rewritten;
 readers drop the markers.  All merges are latest-wins or full rewrites of a
 partition, so a replayed batch writes the same files again.
 """
@@ -22,7 +25,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,6 +60,7 @@ INDEX_SCHEMA = T.StructType([
     T.StructField("landed_at", T.TimestampType()),
     T.StructField("shops", T.ArrayType(_SHOP)),
     T.StructField("snapshot_label", T.StringType()),
+    T.StructField("snapshot_month", T.StringType()),
 ])
 
 LISTINGS_SCHEMA = T.StructType([
@@ -68,6 +72,7 @@ LISTINGS_SCHEMA = T.StructType([
     T.StructField("address", T.StringType()),
     T.StructField("review_avg", T.DoubleType()),
     T.StructField("snapshot_label", T.StringType()),
+    T.StructField("snapshot_month", T.StringType()),
 ])
 
 STATS_SCHEMA = T.StructType([
@@ -78,12 +83,18 @@ STATS_SCHEMA = T.StructType([
     T.StructField("review_n", T.LongType()),
     T.StructField("rank_sum", T.LongType()),
     T.StructField("snapshot_label", T.StringType()),
+    T.StructField("snapshot_month", T.StringType()),
 ])
 
 
+def _month(label: Column) -> Column:
+    """The month of a ``yyMMdd-HH`` label, as ``yyyy-MM``."""
+    return F.concat(F.lit("20"), F.substring(label, 1, 2), F.lit("-"), F.substring(label, 3, 2))
+
+
 def _listing_rows(index_rows: DataFrame, districts: DataFrame) -> DataFrame:
     known = index_rows.join(districts.select("region"), "region", "left_semi")
-    exploded = known.select("region", "snapshot_ts", "snapshot_label",
+    exploded = known.select("region", "snapshot_ts", "snapshot_label", "snapshot_month",
                             F.posexplode_outer("shops").alias("pos", "shop"))
     return exploded.select(
         "region", "snapshot_ts",
@@ -92,12 +103,12 @@ def _listing_rows(index_rows: DataFrame, districts: DataFrame) -> DataFrame:
         F.col("shop.name").alias("name"),
         F.col("shop.address").alias("address"),
         review_from_text(F.col("shop.review_avg")).alias("review_avg"),
-        "snapshot_label",
+        "snapshot_label", "snapshot_month",
     )
 
 
 def _label_stats(listing_rows: DataFrame) -> DataFrame:
-    return listing_rows.groupBy("snapshot_label", "region", "shop_id").agg(
+    return listing_rows.groupBy("snapshot_month", "snapshot_label", "region", "shop_id").agg(
         F.count("rank").alias("n"),
         F.sum("review_avg").alias("review_sum"),
         F.count("review_avg").alias("review_n"),
@@ -112,7 +123,7 @@ class SnapshotIngest:
         self.spark = spark
         self.root = root.rstrip("/")
         self.index = PartitionedLatestTable(spark, os.path.join(self.root, "index"), INDEX_SCHEMA,
-                                            ["file_path"], ["landed_at", "payload_id"], ["snapshot_label"])
+                                            ["file_path"], ["landed_at", "payload_id"], ["snapshot_month"])
         self.listings_path = os.path.join(self.root, "listings")
         self.stats_path = os.path.join(self.root, "shop_label_stats")
         self.quarantine_path = os.path.join(self.root, "quarantine")
@@ -120,23 +131,19 @@ class SnapshotIngest:
 
     def apply(self, payloads: DataFrame, districts: DataFrame, batch_id: int) -> None:
         """Ingests one batch of landed payloads."""
-        payloads = payloads.persist()
+        checked = with_compact_shops(check_payloads(payloads)).drop("body").persist()
         try:
-            checked = with_compact_shops(check_payloads(payloads)).drop("body").persist()
             rejected = checked.where(~F.col("accepted")).select(
                 "payload_id", "file_path", "http_status", "landed_at", "reason")
             rejected.write.mode("overwrite").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
-            winners = current_from_checked(checked)
-            touched = self.index.merge(winners)
-            rows = _listing_rows(touched, districts).persist()
-            write_partitions(rows, self.listings_path, ["snapshot_label"])
-            # grouping deals a label's shops to every task; together again, they make one file
-            stats = _label_stats(rows).hint("rebalance", "snapshot_label")
-            write_partitions(stats, self.stats_path, ["snapshot_label"])
-            rows.unpersist()
-            checked.unpersist()
+            winners = current_from_checked(checked).withColumn("snapshot_month", _month(F.col("snapshot_label")))
+            rows = _listing_rows(self.index.merge(winners), districts)
+            write_partitions(rows, self.listings_path, ["snapshot_month"])
+            # grouping deals a month's shops to every task; together again, they make one file
+            stats = _label_stats(rows).hint("rebalance", "snapshot_month")
+            write_partitions(stats, self.stats_path, ["snapshot_month"])
         finally:
-            payloads.unpersist()
+            checked.unpersist()
 
     def listings(self) -> DataFrame:
         if not path_exists(self.spark, self.listings_path):

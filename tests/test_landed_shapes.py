@@ -122,5 +122,23 @@ def test_partition_folders_hold_one_file_however_many_tasks_write(spark, tmp_pat
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert table.read().count() == 100 and ingest.shop_stats().count() == 50
-    folders = [*(tmp_path / "t").glob("day=*"), *(tmp_path / "s" / "shop_label_stats").glob("snapshot_label=*")]
+    folders = [*(tmp_path / "t").glob("day=*"), *(tmp_path / "s" / "shop_label_stats").glob("snapshot_month=*")]
     assert [len(list(f.glob("*.parquet"))) for f in folders] == [1, 1, 1]
+
+
+def test_hours_of_a_month_share_folders(spark, tmp_path):
+    # made-up payloads for the test: three hours of one month and one of the next
+    payloads = spark.sql("""SELECT id AS payload_id, concat(array('250901-09', '250901-10', '250930-23', '251001-00')[int(id)], '/rank-x.json') AS file_path,
+                            now() AS fetched_at, now() AS landed_at, 200 AS http_status, '{"restaurants": [{"id": 1}]}' AS body FROM range(4)""")
+    ingest = SnapshotIngest(spark, str(tmp_path / "s"))
+    for batch in range(2):
+        ingest.apply(payloads.where(f"payload_id % 2 = {batch}"), spark.createDataFrame([("x",)], "region string"), batch)
+    assert ingest.listings().count() == 4 and ingest.shop_stats().first().appearances == 4
+    for table in "index", "listings", "shop_label_stats":
+        assert sorted(f.name for f in (tmp_path / "s" / table).glob("*=*")) == ["snapshot_month=2025-09", "snapshot_month=2025-10"]
+
+
+def test_bodies_are_parsed_once(spark):
+    landed = spark.createDataFrame([(1, "250101-10/rank-a.json", 200, "{}")], "payload_id long, file_path string, http_status int, body string")
+    plan = payloads.with_compact_shops(payloads.check_payloads(landed))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
