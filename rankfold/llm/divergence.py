@@ -1,9 +1,10 @@
 """Source divergence audit: how far the vocabulary of each source lies from that of the others.
 
-``CountVectorizer`` turns every document into a sparse vector of exact term counts.  Terms are
-tagged with their language, so one fit makes a vocabulary for each language: every term found
-in ``least`` of its documents, however many these are.  Vectors are summed for each language
-and source.  Smoothed shares are compared term by term for every two sources of a language;
+``CountVectorizer`` turns texts into sparse vectors of exact term counts.  Terms are tagged with
+their language, so one fit makes a vocabulary for each language: every term found in ``least``
+of its documents, however many these are.  The fit needs each term of a document only once.
+Only sums for each language and source are compared, so neighbouring documents of a source
+share a vector, and these vectors are summed.  Smoothed shares are compared term by term for every two sources of a language;
 terms that a source lacks are not stored, their common share is enough.
 
 Shares are integers, in parts of ``UNIT``, so results don't depend on the order of sums.
@@ -33,20 +34,32 @@ LETTERS = bytes(c if c >= 128 or chr(c).islower() else ord(chr(c).lower()) if ch
 UNIT, SMOOTH = 1_000_000_000, 5
 
 
-def tagged_terms(lang: Column, text: Column) -> Column:
-    """The terms of ``text`` in order, each behind ``lang`` and a space."""
+def tagged_terms(langs: pa.Array, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """All terms of ``texts`` in order, each behind its language and a space, and the row that each is from."""
+    _, offsets, data = texts.buffers()
+    first, last = (texts.offset, texts.offset + len(texts))
+    offsets = np.frombuffer(offsets, np.int32)[first:last + 1] if offsets else np.zeros(1, np.int32)
+    letters = pa.py_buffer(data[offsets[0]:offsets[-1]].to_pybytes().translate(LETTERS) if data else b"")
+    words = pc.ascii_split_whitespace(pa.Array.from_buffers(pa.string(), len(texts), [None, pa.py_buffer(offsets - offsets[0]), letters]))
+    found = pc.not_equal(words.flatten(), "")  # a text that begins or ends with a space has an empty word there
+    row = pc.list_parent_indices(words).filter(found)
+    return row.to_numpy(), pc.binary_join_element_wise(langs.take(row), words.flatten().filter(found), " ")
+
+
+def lists(row: np.ndarray, terms: pa.Array, n: int) -> pa.Array:
+    """``terms``, which are sorted by ``row``, as one list for each of ``n`` rows."""
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(np.bincount(row, minlength=n))], pa.int32()), terms)
+
+
+def different_terms(lang: Column, text: Column) -> Column:
+    """Each tagged term of ``text`` once."""
 
     def split(langs: pa.Array, texts: pa.Array) -> pa.Array:
-        _, offsets, data = texts.buffers()
-        first, last = (texts.offset, texts.offset + len(texts))
-        offsets = np.frombuffer(offsets, np.int32)[first:last + 1] if offsets else np.zeros(1, np.int32)
-        letters = pa.py_buffer(data[offsets[0]:offsets[-1]].to_pybytes().translate(LETTERS) if data else b"")
-        words = pc.ascii_split_whitespace(pa.Array.from_buffers(pa.string(), len(texts), [None, pa.py_buffer(offsets - offsets[0]), letters]))
-        found = pc.not_equal(words.flatten(), "")  # a text that begins or ends with a space has an empty word there
-        row = pc.list_parent_indices(words).filter(found)
-        ends = np.cumsum(np.bincount(row.to_numpy(), minlength=len(texts)))
-        tagged = pc.binary_join_element_wise(langs.take(row), words.flatten().filter(found), " ")
-        return pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), tagged)
+        row, terms = tagged_terms(langs, texts)
+        terms = terms.dictionary_encode()
+        size = max(len(terms.dictionary), 1)
+        pairs = np.unique(row * size + terms.indices.to_numpy())
+        return lists(pairs // size, terms.dictionary.take(pa.array(pairs % size)), len(texts))
 
     def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for langs, texts in batches:
@@ -58,6 +71,20 @@ def tagged_terms(lang: Column, text: Column) -> Column:
     return F.arrow_udf(run, "array<string>")(lang, text)
 
 
+def terms_by_source(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every tagged term of ``lang, source, text`` rows, in few lists, each of one source."""
+    for batch in batches:
+        batch = batch.take(pc.sort_indices(batch["source"]))
+        done = 0
+        for texts in by_size(batch["text"]):
+            rows = batch.slice(done, len(texts))
+            done += len(texts)
+            row, terms = tagged_terms(rows["lang"], texts)
+            sources = rows["source"].dictionary_encode()  # numbered in order, as the rows are sorted
+            yield pa.RecordBatch.from_arrays([sources.dictionary, lists(sources.indices.to_numpy()[row], terms, len(sources.dictionary))],
+                                             names=["source", "terms"])
+
+
 def share(count: Column, total: Column, size: Column) -> Column:
     """Smoothed share of a term with ``count`` among ``total`` words of ``size`` different terms."""
     whole = lambda c: c.cast("decimal(20,0)")
@@ -67,17 +94,18 @@ def share(count: Column, total: Column, size: Column) -> Column:
 def term_counts(docs: DataFrame, least: int) -> DataFrame:
     """``lang, term, entries`` for each kept term; entries hold its ``count`` in every ``source`` that has it."""
     spark = docs.sparkSession
-    tagged = docs.select("source", tagged_terms(F.col("lang"), F.col("text")).alias("terms"))
+    found = docs.select(different_terms(F.col("lang"), F.col("text")).alias("terms"))
     # a vocabulary must not be empty, so it always holds the empty term
     filler = spark.range(least).select(F.array(F.lit("")).alias("terms"))
     model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=least, vocabSize=2**31 - 1).fit(
-        tagged.select("terms").unionByName(filler))
+        found.unionByName(filler))
     saved = os.path.join(run_dir(spark, "vocabulary"), "model")
     model.save(saved)
     tag = F.col("tag")
     word = F.substring_index(tag, " ", -1)
     vocabulary = spark.read.parquet(f"{saved}/data").select(F.posexplode("vocabulary").alias("index", "tag")).where("tag <> ''").select(
         "index", F.substring(tag, F.lit(1), F.length(tag) - F.length(word) - 1).alias("lang"), word.alias("term"))
+    tagged = docs.select("lang", "source", "text").mapInArrow(terms_by_source, "source string, terms array<string>")
     vector = model.transform(tagged).select("source", F.unwrap_udt("vector").alias("v"))
     counts = vector.select("source", F.explode(F.arrays_zip("v.indices", "v.values")).alias("e")).groupBy(
         F.col("e.indices").alias("index"), "source").agg(F.sum(F.col("e.values").cast("long")).alias("count"))

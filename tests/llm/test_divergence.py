@@ -1,6 +1,7 @@
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from rankfold.llm import divergence
@@ -46,3 +47,9 @@ def test_empty_table(spark):
 def test_shares_of_large_counts_are_exact(spark):
     row = spark.range(1).select(divergence.share(*(divergence.F.lit(n).cast("long") for n in (12_345_678_901_234, 98_765_432_109_876, 77)))).first()
     assert row[0] == 1 + 10**9 * (12_345_678_901_234 + 5) // (98_765_432_109_876 + 5 * 77)
+
+
+def test_texts_of_a_source_share_a_list():
+    rows = pa.RecordBatch.from_pydict({"lang": ["en", "de", "en", "en"], "source": ["b", "a", "b", "c"], "text": ["Fig pear", "eins", " fig ", ""]})
+    found = [r for part in divergence.terms_by_source([rows]) for r in part.to_pylist()]
+    assert found == [{"source": "a", "terms": ["de eins"]}, {"source": "b", "terms": ["en fig", "en pear", "en fig"]}, {"source": "c", "terms": []}]
